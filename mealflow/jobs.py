@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealflow.operators import reports
+from mealflow.operators import guards, reports
 from mealflow.sources.tables import read_batch, read_table, table_path
 
 
@@ -163,3 +163,73 @@ def cross_student_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations recorded after their food was served."""
     return reports.late_reservations(_table(spark, data_dir, "reservations"), _table(spark, data_dir, "foods"))
+
+
+# -- integrity rules on incoming batches ------------------------------------------
+
+
+def guard_unique_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on student sign-ups under the unique student number rule."""
+    return guards.guard_unique_student(_table(spark, data_dir, "students"), _batch(spark, data_dir, "student_signups"))
+
+
+def guard_min_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on food offers under the minimum opening inventory of 500."""
+    return guards.guard_min_inventory(_batch(spark, data_dir, "food_offers"), 500)
+
+
+def guard_student_total_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on reservation requests under the two-reservations-per-student cap."""
+    return guards.guard_student_total_cap(
+        _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests"), 2
+    )
+
+
+def guard_food_slot_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on food offers under the two-offerings-per-serving-time cap."""
+    return guards.guard_food_slot_cap(_table(spark, data_dir, "foods"), _batch(spark, data_dir, "food_offers"), 2)
+
+
+def guard_student_slot_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on reservation requests under the two-per-student-per-exact-time cap."""
+    return guards.guard_student_slot_cap(
+        _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests"), 2
+    )
+
+
+def guard_unique_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on transfer requests under the unique ordered pair rule."""
+    return guards.guard_unique_pair(_table(spark, data_dir, "transfers"), _batch(spark, data_dir, "transfer_requests"))
+
+
+def admit_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on food offers under both food rules, first failure reported."""
+    return guards.admit_foods(_table(spark, data_dir, "foods"), _batch(spark, data_dir, "food_offers"))
+
+
+def admit_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on reservation requests under both student rules, first failure reported."""
+    return guards.admit_reservations(
+        _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests")
+    )
+
+
+def guard_food_day_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on food offers allowing two offerings per serving day."""
+    return guards.guard_food_slot_cap(
+        _table(spark, data_dir, "foods"), _batch(spark, data_dir, "food_offers"), 2, by_day=True
+    )
+
+
+def guard_student_day_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on reservation requests allowing one reservation per student per day."""
+    return guards.guard_student_slot_cap(
+        _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests"), 1, by_day=True
+    )
+
+
+def guard_student_one_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on reservation requests allowing one reservation per student in total."""
+    return guards.guard_student_total_cap(
+        _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests"), 1
+    )
