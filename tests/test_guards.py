@@ -65,3 +65,26 @@ def test_guard_equals_one_at_a_time(spark, request, scale, name):
     for r in result:
         d = r.asDict()
         assert {k: d[k] for k in by_seq[r["seq"]]} == by_seq[r["seq"]]
+
+
+from mealflow.operators import guards_sql as gq
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
+
+SQL_CASES = {
+    "guard_unique_student": gq.UNIQUE_STUDENT_VERDICTS,
+    "guard_min_inventory": gq.MIN_INVENTORY_VERDICTS,
+    "guard_student_total_cap": gq.STUDENT_TOTAL_CAP_VERDICTS,
+    "guard_food_slot_cap": gq.FOOD_SLOT_CAP_VERDICTS,
+    "guard_student_slot_cap": gq.STUDENT_SLOT_CAP_VERDICTS,
+    "guard_unique_pair": gq.UNIQUE_PAIR_VERDICTS,
+    "admit_foods": gq.FOOD_VERDICTS,
+    "admit_reservations": gq.RESERVATION_VERDICTS,
+    "guard_food_day_cap": gq.FOOD_DAY_CAP_VERDICTS,
+    "guard_student_day_cap": gq.STUDENT_DAY_CAP_VERDICTS,
+    "guard_student_one_reservation": gq.STUDENT_ONE_RESERVATION_VERDICTS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_CASES))
+def test_guard_matches_sql(spark, odd, name):
+    assert_same_rows(spark_rows(getattr(jobs, name)(spark, odd)), duckdb_rows(odd, SQL_CASES[name]))
