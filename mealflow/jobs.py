@@ -17,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealflow.operators import guards, reports
+from mealflow.operators import audits, guards, reports
+from mealflow.plans import layout
+from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_table, table_path
 
 
@@ -233,3 +235,89 @@ def guard_student_one_reservation(spark: SparkSession, data_dir: str) -> DataFra
     return guards.guard_student_total_cap(
         _table(spark, data_dir, "reservations"), _batch(spark, data_dir, "reservation_requests"), 1
     )
+
+
+# -- audits of the stored tables ---------------------------------------------------
+
+
+def audit_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student numbers held by more than one row."""
+    return audits.audit_duplicate_students(_table(spark, data_dir, "students"))
+
+
+def audit_student_total_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students already holding more than two stored reservations."""
+    return audits.audit_student_total_cap(_table(spark, data_dir, "reservations"), 2)
+
+
+def audit_food_slot_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving times already held by more than two offerings."""
+    return audits.audit_food_slot_cap(_table(spark, data_dir, "foods"), 2)
+
+
+def audit_student_slot_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students holding more than two reservations at one exact time."""
+    return audits.audit_student_slot_cap(_table(spark, data_dir, "reservations"), 2)
+
+
+def audit_low_inventory_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored offerings stocked below 500."""
+    return audits.audit_low_inventory_foods(_table(spark, data_dir, "foods"), 500)
+
+
+def orphan_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations of unknown students or foods."""
+    return audits.orphan_reservations(
+        _table(spark, data_dir, "reservations"), _table(spark, data_dir, "students"), _table(spark, data_dir, "foods")
+    )
+
+
+def orphan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers pointing to unknown reservations."""
+    return audits.orphan_transfers(_table(spark, data_dir, "transfers"), _table(spark, data_dir, "reservations"))
+
+
+def duplicate_reservation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservation rows stored more than once."""
+    return audits.duplicate_reservation_rows(_table(spark, data_dir, "reservations"))
+
+
+def food_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish names spelled in several ways."""
+    return audits.food_name_variants(_table(spark, data_dir, "foods"))
+
+
+def integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows breaking each rule of the system."""
+    return audits.integrity_summary(
+        _table(spark, data_dir, "students"),
+        _table(spark, data_dir, "foods"),
+        _table(spark, data_dir, "reservations"),
+        _table(spark, data_dir, "transfers"),
+    )
+
+
+# -- jobs that write ---------------------------------------------------------------
+
+
+def clean_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write reservations without exact repeats; returns the written rows."""
+    target = run_folder(spark, "clean_reservations") + "/reservations"
+    return layout.clean_reservations(_table(spark, data_dir, "reservations"), target)
+
+
+def cluster_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write students laid out by student number; returns the written rows."""
+    target = run_folder(spark, "cluster_students") + "/students"
+    return layout.write_clustered(_table(spark, data_dir, "students"), target, "studentid")
+
+
+def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the per-day summary, one folder per day; returns the published rows."""
+    target = run_folder(spark, "daily_summary") + "/summary"
+    layout.publish_by_day(
+        reports.daily_summary(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations")), target
+    )
+    return layout.read_published(spark, target).select(
+        "day", "foods_served", "reservation_count", "distinct_students", "revenue", "oversold_foods"
+    )
