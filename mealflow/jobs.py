@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealflow.operators import audits, guards, reports
+from mealflow.operators import approx, audits, graph, guards, reports
 from mealflow.plans import layout
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_table, table_path
@@ -321,3 +321,41 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_published(spark, target).select(
         "day", "foods_served", "reservation_count", "distinct_students", "revenue", "oversold_foods"
     )
+
+
+# -- estimates ---------------------------------------------------------------------
+
+
+def approx_students_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students per serving day."""
+    return approx.approx_students_per_day(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile reservation lead time per dish."""
+    return approx.approx_lead_time_quantiles(
+        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations")
+    )
+
+
+def approx_top_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students holding at least 1% of all reservations, with estimated counts."""
+    return approx.approx_top_students(_table(spark, data_dir, "reservations"), 0.01, 0.001)
+
+
+# -- transfer graph ----------------------------------------------------------------
+
+
+def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final reservations reached from each moved reservation, with hop counts."""
+    return graph.transfer_chains(_table(spark, data_dir, "transfers"))
+
+
+def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of reservations connected by transfers."""
+    return graph.transfer_groups(_table(spark, data_dir, "transfers"))
+
+
+def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations moved back to themselves, with the shortest cycle length."""
+    return graph.transfer_cycles(_table(spark, data_dir, "transfers"))
