@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow.operators import approx, audits, graph, guards, reports
-from mealflow.plans import layout
+from mealflow.plans import ingest, layout
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_table, table_path
 
@@ -359,3 +359,40 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations moved back to themselves, with the shortest cycle length."""
     return graph.transfer_cycles(_table(spark, data_dir, "transfers"))
+
+
+# -- guarded appends ---------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str, batch_name: str, mode: str) -> DataFrame:
+    root = run_folder(spark, f"ingest_{table}")
+    ingest.create_table(_table(spark, data_dir, table), f"{root}/{table}", table)
+    return ingest.guarded_append(
+        _batch(spark, data_dir, batch_name),
+        table,
+        f"{root}/{table}",
+        f"{root}/{table}_quarantine",
+        f"{root}/{table}_verdicts",
+        batch_name,
+        mode,
+    )
+
+
+def ingest_students(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
+    """Append student sign-ups to a copy of students under the uniqueness rule."""
+    return _ingest(spark, data_dir, "students", "student_signups", mode)
+
+
+def ingest_foods(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
+    """Append food offers to a copy of foods under both food rules."""
+    return _ingest(spark, data_dir, "foods", "food_offers", mode)
+
+
+def ingest_reservations(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
+    """Append reservation requests to a copy of reservations under both student rules."""
+    return _ingest(spark, data_dir, "reservations", "reservation_requests", mode)
+
+
+def ingest_transfers(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
+    """Append transfer requests to a copy of transfers under the unique-pair rule."""
+    return _ingest(spark, data_dir, "transfers", "transfer_requests", mode)
