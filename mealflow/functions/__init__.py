@@ -9,6 +9,7 @@ from mealflow.functions.columns import (
     on_day,
     seconds_between,
     to_day,
+    wall_clock,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "on_day",
     "seconds_between",
     "to_day",
+    "wall_clock",
 ]

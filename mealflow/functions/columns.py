@@ -32,6 +32,16 @@ def to_day(day) -> Column:
     return F.lit(day)
 
 
+def wall_clock(value: dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime (NULL for ``None``).
+
+    Built from its ISO text, so no time zone is applied on the way.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def on_day(ts: str | Column, day) -> Column:
     """``ts`` falls on calendar date ``day``, as a half-open time range.
 

@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from mealflow.operators import approx, audits, graph, guards, reports
 from mealflow.plans import ingest, layout
 from mealflow.session import run_folder
-from mealflow.sources.tables import read_batch, read_table, table_path
+from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
+from mealflow.streaming import arrivals as stream_arrivals
+from mealflow.streaming import guards as stream_guards
+from mealflow.streaming import live
+from mealflow.streaming.common import run_available
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -396,3 +400,83 @@ def ingest_reservations(spark: SparkSession, data_dir: str, mode: str = "quarant
 def ingest_transfers(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
     """Append transfer requests to a copy of transfers under the unique-pair rule."""
     return _ingest(spark, data_dir, "transfers", "transfer_requests", mode)
+
+
+# -- streams -----------------------------------------------------------------------
+# Each job reads its incoming batch as a stream (new files arriving in a
+# folder; here the one given file), runs until all available input is
+# processed, and returns what the stream wrote.
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, name), name)
+
+
+def _guard_stream(spark: SparkSession, data_dir: str, table: str, batch_name: str) -> DataFrame:
+    root = run_folder(spark, f"stream_guard_{table}")
+    target = f"{root}/{table}"
+    ingest.create_table(_table(spark, data_dir, table), target, table)
+    snapshot = ingest.read_stored(spark, target, table)
+    incoming = _stream(spark, data_dir, batch_name)
+    run_available(stream_guards.start_guard_stream(incoming, table, snapshot, root, target, name=batch_name))
+    return stream_guards.read_verdicts(spark, root, incoming.schema)
+
+
+def stream_guard_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student sign-ups judged on a stream under the uniqueness rule."""
+    return _guard_stream(spark, data_dir, "students", "student_signups")
+
+
+def stream_guard_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Food offers judged on a stream under both food rules."""
+    return _guard_stream(spark, data_dir, "foods", "food_offers")
+
+
+def stream_guard_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservation requests judged on a stream under both student rules."""
+    return _guard_stream(spark, data_dir, "reservations", "reservation_requests")
+
+
+def stream_guard_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer requests judged on a stream under the unique-pair rule."""
+    return _guard_stream(spark, data_dir, "transfers", "transfer_requests")
+
+
+def stream_reservation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live reservation counts per serving day and dish from streamed requests."""
+    root = run_folder(spark, "stream_reservation_counts")
+    derive = live.live_reservation_counts(_table(spark, data_dir, "foods"))
+    run_available(live.start_live_report(_stream(spark, data_dir, "reservation_requests"), derive, root))
+    return live.read_live(spark, root, live.RESERVATION_COUNTS_SCHEMA)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live revenue per serving day from streamed requests."""
+    root = run_folder(spark, "stream_daily_revenue")
+    derive = live.live_daily_revenue(_table(spark, data_dir, "foods"))
+    run_available(live.start_live_report(_stream(spark, data_dir, "reservation_requests"), derive, root))
+    return live.read_live(spark, root, live.DAILY_REVENUE_SCHEMA)
+
+
+def stream_remaining_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live remaining inventory per offering: stored reservations plus streamed requests."""
+    root = run_folder(spark, "stream_remaining_inventory")
+    derive = live.live_remaining_inventory(
+        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), f"{root}/stored_counts"
+    )
+    run_available(live.start_live_report(_stream(spark, data_dir, "reservation_requests"), derive, root))
+    return live.read_live(spark, root, live.REMAINING_SCHEMA)
+
+
+def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed requests with repeated reservation ids dropped."""
+    root = run_folder(spark, "stream_dedup_requests")
+    run_available(stream_arrivals.start_dedup_stream(_stream(spark, data_dir, "reservation_requests"), root))
+    return stream_arrivals.read_kept(spark, root)
+
+
+def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed requests arriving more than an hour after later-timed ones."""
+    root = run_folder(spark, "stream_late_requests")
+    run_available(stream_arrivals.start_late_stream(_stream(spark, data_dir, "reservation_requests"), root, 3600))
+    return stream_arrivals.read_late(spark, root)

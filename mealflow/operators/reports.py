@@ -41,7 +41,10 @@ def reservations_per_food(reservations: DataFrame) -> DataFrame:
 
 
 def _foods_with_counts(foods: DataFrame, reservations: DataFrame, how: str = "inner") -> DataFrame:
-    per_food = reservations_per_food(reservations)
+    return _join_counts(foods, reservations_per_food(reservations), how)
+
+
+def _join_counts(foods: DataFrame, per_food: DataFrame, how: str = "inner") -> DataFrame:
     return foods.join(per_food, foods["id"] == per_food["foodid"], how)
 
 
@@ -132,8 +135,13 @@ def remaining_inventory_for_day(foods: DataFrame, reservations: DataFrame, day=N
 
 
 def _remaining(foods: DataFrame, reservations: DataFrame) -> DataFrame:
+    return remaining_from_food_counts(foods, reservations_per_food(reservations))
+
+
+def remaining_from_food_counts(foods: DataFrame, per_food: DataFrame) -> DataFrame:
+    """Remaining inventory per foods row from counts already made per food."""
     reserved = F.coalesce(F.col("reserved"), F.lit(0)).cast("bigint")
-    return _foods_with_counts(foods, reservations, "left").select(
+    return _join_counts(foods, per_food, "left").select(
         "id",
         F.col("name").alias("food_name"),
         "served_at",
@@ -214,11 +222,17 @@ def duplicate_transfer_pairs(transfers: DataFrame) -> DataFrame:
 
 def reservation_counts_by_day(foods: DataFrame, reservations: DataFrame) -> DataFrame:
     """Reservation counts per (serving day, food name) for the whole history."""
+    return counts_by_day_from_food_counts(foods, reservations_per_food(reservations))
+
+
+def counts_by_day_from_food_counts(foods: DataFrame, per_food: DataFrame) -> DataFrame:
+    """:func:`reservation_counts_by_day` from counts already made per food
+    (``foodid, pairs, reserved``), e.g. by a streaming aggregation."""
     served = foods.where(F.col("served_at").isNotNull()).select(
         "id", "name", calendar_day("served_at").alias("day")
     )
     return (
-        _foods_with_counts(served, reservations)
+        _join_counts(served, per_food)
         .groupBy("day", F.col("name").alias("food_name"))
         .agg(F.sum("reserved").cast("bigint").alias("reservation_count"))
     )
@@ -226,11 +240,16 @@ def reservation_counts_by_day(foods: DataFrame, reservations: DataFrame) -> Data
 
 def revenue_by_day(foods: DataFrame, reservations: DataFrame) -> DataFrame:
     """Revenue and reservation count for every serving day."""
+    return revenue_by_day_from_food_counts(foods, reservations_per_food(reservations))
+
+
+def revenue_by_day_from_food_counts(foods: DataFrame, per_food: DataFrame) -> DataFrame:
+    """:func:`revenue_by_day` from counts already made per food."""
     served = foods.where(F.col("served_at").isNotNull()).select(
         "id", "price", calendar_day("served_at").alias("day")
     )
     return (
-        _foods_with_counts(served, reservations)
+        _join_counts(served, per_food)
         .groupBy("day")
         .agg(_revenue().alias("daily_revenue"), F.sum("reserved").cast("bigint").alias("reservation_count"))
     )
