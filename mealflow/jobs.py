@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealflow.operators import approx, audits, graph, guards, reports
+from mealflow.operators import approx, audits, forecast, graph, guards, reports
 from mealflow.plans import ingest, layout
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
@@ -480,3 +480,8 @@ def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_late_requests")
     run_available(stream_arrivals.start_late_stream(_stream(spark, data_dir, "reservation_requests"), root, 3600))
     return stream_arrivals.read_late(spark, root)
+
+
+def inventory_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations expected per dish for the next seven days, with an inventory suggestion."""
+    return forecast.inventory_demand_forecast(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
