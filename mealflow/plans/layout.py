@@ -63,13 +63,16 @@ def write_clustered(
 
 
 def publish_by_day(df: DataFrame, path: str, day: str = "day") -> None:
-    """Write ``df`` to one folder per value of ``day``.
+    """Write ``df`` to one folder per value of ``day``, one file per day.
 
     Only the days present in ``df`` are replaced, so rerunning one day leaves
-    every other day's folder as it was.
+    every other day's folder as it was. Rows are first gathered by day, which
+    suits per-day summaries (a few rows per day) and avoids one small file per
+    day from every task.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(day)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
         .parquet(path)

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +44,16 @@ def _known(names) -> F.Column:
 
 
 def _fine_key(values) -> str | None:
-    if any(pd.isna(v) for v in values):
+    if any(v is None or v != v for v in values):
         return None
     return json.dumps([str(v) for v in values])
 
 
+def _numbers(column) -> np.ndarray:
+    # Stored counts arrive as floats with NaN where the key had no stored row.
+    return np.nan_to_num(column.to_numpy(dtype="float64", na_value=np.nan), nan=0.0)
+
+
 def _in_order(fine_names, fine_cap, fine_violation, coarse_cap, coarse_violation):
     def judge(key, batches, state):
         if state.exists:
@@ -55,14 +61,17 @@ def _in_order(fine_names, fine_cap, fine_violation, coarse_cap, coarse_violation
             fine_counts = dict(json.loads(fine_json))
         else:
             accepted, fine_counts = 0, {}
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        stored_coarse = rows["__stored_coarse"].fillna(0).astype("int64").to_numpy()
-        stored_fine = rows["__stored_fine"].fillna(0).astype("int64").to_numpy() if fine_names else None
-        fine_keys = (
-            [_fine_key(v) for v in zip(*[rows[n] for n in fine_names])] if fine_names else [None] * len(rows)
-        )
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        seq = rows["seq"].to_numpy()
+        order = np.argsort(seq, kind="stable")
+        stored_coarse = _numbers(rows["__stored_coarse"])
+        if fine_names:
+            stored_fine = _numbers(rows["__stored_fine"])
+            fine_values = [rows[n].to_numpy(dtype=object) for n in fine_names]
         verdicts = []
-        for i, fkey in enumerate(fine_keys):
+        for i in order:
+            fkey = _fine_key([v[i] for v in fine_values]) if fine_names else None
             if fkey is not None and stored_fine[i] + fine_counts.get(fkey, 0) >= fine_cap:
                 verdicts.append(fine_violation)
             elif stored_coarse[i] + accepted >= coarse_cap:
@@ -73,7 +82,9 @@ def _in_order(fine_names, fine_cap, fine_violation, coarse_cap, coarse_violation
                 if fkey is not None:
                     fine_counts[fkey] = fine_counts.get(fkey, 0) + 1
         state.update((int(accepted), json.dumps(sorted(fine_counts.items()))))
-        yield pd.DataFrame({"seq": rows["seq"].to_numpy(), _PAYLOAD: rows[_PAYLOAD].to_numpy(), "__violation": verdicts})
+        yield pd.DataFrame(
+            {"seq": seq[order], _PAYLOAD: rows[_PAYLOAD].to_numpy()[order], "__violation": verdicts}
+        )
 
     return judge
 
