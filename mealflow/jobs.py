@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealflow import schemas
 from mealflow.operators import approx, audits, forecast, graph, guards, reports
 from mealflow.plans import ingest, layout
 from mealflow.session import run_folder
@@ -220,6 +221,13 @@ def admit_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def admission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict counts for all four incoming batches under their tables' rules."""
+    stored = {name: _table(spark, data_dir, name) for name in schemas.STORED}
+    incoming = {name: _batch(spark, data_dir, name) for name in schemas.INCOMING}
+    return guards.admission_summary(stored, incoming)
+
+
 def guard_food_day_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on food offers allowing two offerings per serving day."""
     return guards.guard_food_slot_cap(
@@ -264,6 +272,16 @@ def audit_student_slot_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_student_slot_cap(_table(spark, data_dir, "reservations"), 2)
 
 
+def audit_food_day_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving days already held by more than two offerings."""
+    return audits.audit_food_day_cap(_table(spark, data_dir, "foods"), 2)
+
+
+def audit_student_day_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students holding more than one reservation on one calendar day."""
+    return audits.audit_student_day_cap(_table(spark, data_dir, "reservations"), 1)
+
+
 def audit_low_inventory_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored offerings stocked below 500."""
     return audits.audit_low_inventory_foods(_table(spark, data_dir, "foods"), 500)

@@ -61,6 +61,20 @@ def audit_student_slot_cap(reservations: DataFrame, cap: int = 2) -> DataFrame:
     return _over_cap(reservations, ["studentid", "reserved_at"], cap, "reservation_count")
 
 
+def audit_food_day_cap(foods: DataFrame, cap: int = 2) -> DataFrame:
+    """Serving days held by more than ``cap`` food offerings: the stored rows
+    breaking the per-day reading of the slot rule."""
+    by_day = foods.withColumn("day", F.to_date("served_at"))
+    return _over_cap(by_day, ["day"], cap, "food_count")
+
+
+def audit_student_day_cap(reservations: DataFrame, cap: int = 1) -> DataFrame:
+    """(student, calendar day) holding more than ``cap`` stored reservations:
+    the stored rows breaking the one-reservation-a-day reading of the rule."""
+    by_day = reservations.withColumn("day", F.to_date("reserved_at"))
+    return _over_cap(by_day, ["studentid", "day"], cap, "reservation_count")
+
+
 def audit_low_inventory_foods(foods: DataFrame, minimum: int = 500) -> DataFrame:
     """Food offerings stocked below ``minimum``; a NULL inventory is never low."""
     return foods.where(F.col("inventory") < F.lit(minimum))

@@ -80,3 +80,14 @@ UNION ALL SELECT 'unknown_reservation', count(*) FROM transfers t
   WHERE (t.srcreservationid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reservations r WHERE r.id = t.srcreservationid))
      OR (t.dstreservationid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reservations r WHERE r.id = t.dstreservationid))
 """
+
+SERVING_DAYS_OVER_CAP = """
+SELECT CAST(served_at AS DATE) AS day, count(*) AS food_count, count(*) - 2 AS excess
+FROM foods WHERE served_at IS NOT NULL GROUP BY 1 HAVING count(*) > 2
+"""
+
+STUDENT_DAYS_OVER_CAP = """
+SELECT studentid, CAST(reserved_at AS DATE) AS day, count(*) AS reservation_count, count(*) - 1 AS excess
+FROM reservations WHERE studentid IS NOT NULL AND reserved_at IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -39,6 +39,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealflow.schemas import TARGET_OF
+
 SEQ = "seq"
 _ACCEPTED = "__accepted"
 _ROW_VIOLATION = "__row_violation"
@@ -374,3 +376,25 @@ def admit(table: str, existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Judge ``incoming`` under all rules of stored table ``table``."""
     row_rules, quotas = table_rules(table)
     return judge(existing, incoming, row_rules, quotas)
+
+
+def admission_summary(stored: dict[str, DataFrame], incoming: dict[str, DataFrame]) -> DataFrame:
+    """Rows per (incoming batch, verdict) under each table's rules.
+
+    ``stored`` maps table names to stored rows and ``incoming`` maps batch
+    names (``student_signups``, ...) to batches; ``verdict`` is the violation,
+    or ``accepted``. A health report for a round of ingestion.
+    """
+    parts = []
+    for batch_name, batch in incoming.items():
+        table = TARGET_OF[batch_name]
+        parts.append(
+            admit(table, stored[table], batch)
+            .groupBy(F.coalesce(F.col("violation"), F.lit("accepted")).alias("verdict"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(batch_name).alias("batch"), "verdict", "rows")
+        )
+    summary = parts[0]
+    for part in parts[1:]:
+        summary = summary.unionByName(part)
+    return summary

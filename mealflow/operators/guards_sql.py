@@ -131,3 +131,15 @@ SELECT {RESERVATION_COLUMNS},
        ELSE 'student ' || CAST(studentid AS VARCHAR) || ' already holds 2 reservations' END AS message
 FROM reasons
 """
+
+
+ADMISSION_SUMMARY = " UNION ALL ".join(
+    f"SELECT '{batch}' AS batch, coalesce(violation, 'accepted') AS verdict, count(*) AS rows "
+    f"FROM ({sql}) v GROUP BY 2"
+    for batch, sql in (
+        ("student_signups", UNIQUE_STUDENT_VERDICTS),
+        ("food_offers", FOOD_VERDICTS),
+        ("reservation_requests", RESERVATION_VERDICTS),
+        ("transfer_requests", UNIQUE_PAIR_VERDICTS),
+    )
+)

@@ -13,6 +13,8 @@ CASES = [
     (jobs.audit_food_slot_cap, a.SERVING_TIMES_OVER_CAP),
     (jobs.audit_student_slot_cap, a.STUDENT_TIMES_OVER_CAP),
     (jobs.audit_low_inventory_foods, a.LOW_INVENTORY_FOODS),
+    (jobs.audit_food_day_cap, a.SERVING_DAYS_OVER_CAP),
+    (jobs.audit_student_day_cap, a.STUDENT_DAYS_OVER_CAP),
     (jobs.orphan_reservations, a.ORPHAN_RESERVATIONS),
     (jobs.orphan_transfers, a.ORPHAN_TRANSFERS),
     (jobs.duplicate_reservation_rows, a.DUPLICATE_RESERVATION_ROWS),

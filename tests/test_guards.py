@@ -82,6 +82,7 @@ SQL_CASES = {
     "guard_food_day_cap": gq.FOOD_DAY_CAP_VERDICTS,
     "guard_student_day_cap": gq.STUDENT_DAY_CAP_VERDICTS,
     "guard_student_one_reservation": gq.STUDENT_ONE_RESERVATION_VERDICTS,
+    "admission_summary": gq.ADMISSION_SUMMARY,
 }
 
 
