@@ -47,3 +47,14 @@ def test_reports_read_only_needed_columns(spark, sf0001):
     assert "struct<foodid:bigint,id:bigint>" in " ".join(scans) or "struct<id:bigint,foodid:bigint>" in " ".join(scans)
     assert all("studentid" not in s for s in scans)
     assert any("PushedFilters: [IsNotNull(served_at), GreaterThanOrEqual(served_at" in line for line in plan.split("\n"))
+
+
+@pytest.mark.parametrize("name", ["guard_unique_student", "guard_student_total_cap", "admit_reservations",
+                                  "guard_unique_pair", "admit_foods"])
+def test_rule_ranking_is_limited_before_the_shuffle(spark, sf0001, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf0001))
+    partial = [i for i, line in enumerate(plan.split("\n")) if "WindowGroupLimit" in line and "Partial" in line]
+    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    assert partial
+    # every window ranks rows already cut to the cap, or ranks accepted rows only
+    assert len(windows) <= len(partial) + 1
