@@ -1,8 +1,8 @@
 """The integrity rules on a stream of incoming rows.
 
 The stream must arrive in ascending ``seq``, cut into micro-batches in any
-way. Rows failing a row rule, and rows whose rule key holds a NULL, are judged
-without state. The others are grouped by the table's coarsest rule key (the
+way. Rows failing a row rule, rows whose rule key holds a NULL, and rows of keys
+whose stored rows already fill the cap are judged without state. The others are grouped by the table's coarsest rule key (the
 student for reservations, the pair for transfers, ...) and judged in ``seq``
 order by a stateful function that keeps, per key, how many rows it accepted
 and, for nested rules, the finer keys of those rows: at most the coarse cap of
@@ -125,7 +125,18 @@ def judge_stream(incoming: DataFrame, table: str, existing: DataFrame, snapshot_
             f"{snapshot_path}/fine",
         )
         keyed = keyed.join(fine_counts, fine_keys, "left")
-    keyed = keyed.withColumn(_PAYLOAD, F.to_json(F.struct(*columns)))
+    # A key whose stored rows already reach the coarse cap can accept nothing,
+    # ever: its rows are judged from the stored counts alone and skip the
+    # state (this also keeps the busiest keys, such as a shared account, out
+    # of the stateful step).
+    full = F.coalesce(F.col("__stored_coarse"), F.lit(0)) >= coarse.cap
+    if fine:
+        fine_full = _known(fine_keys) & (F.coalesce(F.col("__stored_fine"), F.lit(0)) >= fine.cap)
+        full_violation = F.when(fine_full, F.lit(fine.violation)).otherwise(F.lit(coarse.violation))
+    else:
+        full_violation = F.lit(coarse.violation)
+    already_full = keyed.where(full).select(*columns, full_violation.alias("__violation"))
+    keyed = keyed.where(~full).withColumn(_PAYLOAD, F.to_json(F.struct(*columns)))
     carried = [*coarse_keys, *fine_only, "seq", _PAYLOAD, "__stored_coarse"] + (["__stored_fine"] if fine else [])
     judged = (
         keyed.select(*carried)
@@ -147,7 +158,7 @@ def judge_stream(incoming: DataFrame, table: str, existing: DataFrame, snapshot_
         .select("r.*", "__violation")
     )
     unkeyed = rows.where(~stateful).select(*columns, F.col("__row_violation").alias("__violation"))
-    verdicts = judged.unionByName(unkeyed)
+    verdicts = judged.unionByName(already_full).unionByName(unkeyed)
     message = F.lit(None).cast("string")
     for rule in [*row_rules, *quotas]:
         message = F.when(F.col("__violation") == F.lit(rule.violation), rule.message).otherwise(message)
