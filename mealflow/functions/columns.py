@@ -16,9 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DayLike = "dt.date | str | Column | None"
-
-
 def to_day(day) -> Column:
     """A date literal for ``day``; ``None`` means the current date of the session."""
     if day is None:

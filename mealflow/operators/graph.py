@@ -137,6 +137,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked, "x", "m")
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every edge joins a centre (never a leaf) to a leaf with one centre.
+
+    Edges are stored as (lo, hi) with lo < hi, so each centre is then the
+    smallest id of its group.
+    """
+    leaves = edges.select(F.col("hi").alias("lo")).distinct()
+    chained = edges.join(leaves, "lo", "left_semi").select("hi")
+    shared = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hi")
+    return chained.unionByName(shared).isEmpty()
+
+
 def transfer_groups(transfers: DataFrame) -> DataFrame:
     """Reservations connected by transfers in either direction, as groups.
 
@@ -155,12 +167,8 @@ def transfer_groups(transfers: DataFrame) -> DataFrame:
     edges = _persist(_canonical(transfers.where(
         F.col("srcreservationid").isNotNull() & F.col("dstreservationid").isNotNull()
     ), "srcreservationid", "dstreservationid"))
-    while True:
-        changed = _persist(_small_star(_persist(_large_star(edges))))
-        same = changed.count() == edges.count() and changed.join(edges, ["lo", "hi"], "left_anti").isEmpty()
-        edges = changed
-        if same:
-            break
+    while not _is_star_forest(edges):
+        edges = _persist(_small_star(_large_star(edges)))
     centers = edges.select(F.col("hi").alias("reservation_id"), F.col("lo").alias("group_id"))
     grouped = nodes.join(centers, "reservation_id", "left").select(
         "reservation_id", F.coalesce(F.col("group_id"), F.col("reservation_id")).alias("group_id")

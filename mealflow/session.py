@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove RDD checkpoint files of the iterative jobs once unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (every seen reservation id, per-key rule counts) grows
     # with the number of keys and never expires; RocksDB keeps it on local
     # disk, backed up to the checkpoint, instead of on the JVM heap.
