@@ -383,7 +383,7 @@ def admission_summary(stored: dict[str, DataFrame], incoming: dict[str, DataFram
 
     ``stored`` maps table names to stored rows and ``incoming`` maps batch
     names (``student_signups``, ...) to batches; ``verdict`` is the violation,
-    or ``accepted``. A health report for a round of ingestion.
+    or ``accepted``. A health report for one ingestion run.
     """
     parts = []
     for batch_name, batch in incoming.items():

@@ -89,9 +89,9 @@ def test_rule_messages(tables):
     assert foods[4] == "serving time 2024-01-17 12:00:00 already has 2 food offerings"
 
 
-def test_reference_examples(spark):
-    # The two documented examples: Pizza 15 and Burger 10 served on one day,
-    # and student 123 offered again after being stored. Names are invented.
+def test_worked_examples(spark):
+    # Two worked examples: Pizza reserved 15 times and Burger 10 times on one
+    # day, and student 123 offered again after being stored. Made-up names.
     from mealflow import schemas
     when = dt.datetime(2024, 3, 1, 12, 0)
     foods = spark.createDataFrame([(1, "Pizza", when, Decimal("5.00"), 600), (2, "Burger", when, Decimal("4.00"), 600)],

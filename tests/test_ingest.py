@@ -67,6 +67,7 @@ def test_raise_mode_appends_a_clean_batch(spark, odd):
 
 
 def test_a_batch_that_does_not_conform_is_refused(spark, tmp_path):
+    # Made-up batches: one with seq stored as text, one missing its name columns.
     bad = spark.createDataFrame([("1", 5, "a", "b")], "seq string, studentid bigint, first_name string, last_name string")
     bad.write.parquet(str(tmp_path / "student_signups.parquet"))
     with pytest.raises(SchemaMismatch, match="seq"):
