@@ -18,17 +18,28 @@ from mealflow.operators import reports
 
 TABLES = ("students", "foods", "reservations", "transfers")
 
+# Per-food counts of reservations, made before any join (as in the DataFrame
+# reports): "pairs" weighs prices, "reserved" counts reservations with an id.
+PER_FOOD = (
+    "(SELECT foodid, count(*) AS pairs, count(id) AS reserved "
+    "FROM reservations WHERE foodid IS NOT NULL GROUP BY foodid)"
+)
+
+ON_DAY = (
+    "f.served_at >= CAST(day AS TIMESTAMP_NTZ) "
+    "AND f.served_at < CAST(date_add(day, 1) AS TIMESTAMP_NTZ)"
+)
+
 TABLE_FUNCTIONS = {
-    "reservation_counts": """
+    "reservation_counts": f"""
 CREATE OR REPLACE TEMPORARY FUNCTION reservation_counts(day DATE DEFAULT current_date())
 RETURNS TABLE (food_name STRING, reservation_count BIGINT)
-RETURN SELECT f.name, count(r.id)
-  FROM foods f JOIN reservations r ON f.id = r.foodid
-  WHERE f.served_at >= CAST(day AS TIMESTAMP_NTZ)
-    AND f.served_at < CAST(date_add(day, 1) AS TIMESTAMP_NTZ)
+RETURN SELECT f.name, CAST(sum(c.reserved) AS BIGINT)
+  FROM foods f JOIN {PER_FOOD} c ON f.id = c.foodid
+  WHERE {ON_DAY}
   GROUP BY f.name
 """,
-    "daily_roster": """
+    "daily_roster": f"""
 CREATE OR REPLACE TEMPORARY FUNCTION daily_roster(day DATE DEFAULT current_date())
 RETURNS TABLE (studentid BIGINT, first_name STRING, last_name STRING, reservation_id BIGINT,
                foodid BIGINT, reserved_at TIMESTAMP_NTZ, food_name STRING, served_at TIMESTAMP_NTZ,
@@ -38,8 +49,7 @@ RETURN SELECT s.studentid, s.first_name, s.last_name, r.id, r.foodid, r.reserved
   FROM students s
   JOIN reservations r ON s.studentid = r.studentid
   JOIN foods f ON r.foodid = f.id
-  WHERE f.served_at >= CAST(day AS TIMESTAMP_NTZ)
-    AND f.served_at < CAST(date_add(day, 1) AS TIMESTAMP_NTZ)
+  WHERE {ON_DAY}
 """,
     "recent_transfers": """
 CREATE OR REPLACE TEMPORARY FUNCTION recent_transfers()
@@ -49,24 +59,21 @@ RETURN SELECT srcreservationid, dstreservationid, changed_at
   ORDER BY changed_at DESC NULLS FIRST, srcreservationid ASC NULLS LAST, dstreservationid ASC NULLS LAST
   LIMIT 10
 """,
-    "remaining_inventory": """
+    "remaining_inventory": f"""
 CREATE OR REPLACE TEMPORARY FUNCTION remaining_inventory()
 RETURNS TABLE (food_name STRING, remaining_count BIGINT)
-RETURN SELECT f.name, CAST(f.inventory AS BIGINT) - coalesce(s.n, 0)
-  FROM foods f
-  LEFT JOIN (SELECT foodid, count(id) AS n FROM reservations WHERE foodid IS NOT NULL GROUP BY foodid) s
-    ON f.id = s.foodid
+RETURN SELECT f.name, CAST(f.inventory AS BIGINT) - coalesce(c.reserved, 0)
+  FROM foods f LEFT JOIN {PER_FOOD} c ON f.id = c.foodid
 """,
 }
 
 SCALAR_FUNCTIONS = {
-    "daily_revenue": """
+    "daily_revenue": f"""
 CREATE OR REPLACE TEMPORARY FUNCTION daily_revenue(day DATE DEFAULT current_date())
 RETURNS DECIMAL(22,2)
-RETURN (SELECT CAST(sum(f.price) AS DECIMAL(22,2))
-  FROM reservations r JOIN foods f ON r.foodid = f.id
-  WHERE f.served_at >= CAST(day AS TIMESTAMP_NTZ)
-    AND f.served_at < CAST(date_add(day, 1) AS TIMESTAMP_NTZ))
+RETURN (SELECT CAST(sum(f.price * c.pairs) AS DECIMAL(22,2))
+  FROM foods f JOIN {PER_FOOD} c ON f.id = c.foodid
+  WHERE {ON_DAY})
 """,
 }
 
