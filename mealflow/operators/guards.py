@@ -29,7 +29,8 @@ is also among the first ``total cap - stored`` slot-passing rows of its
 student; once a student is full every later row of theirs is rejected, so the
 slot ranks never need the verdicts of the total rule. The reason reported for
 a rejected row is the slot rule when its slot already held ``slot cap`` stored
-or accepted rows before it, found by joining per-slot fill points.
+or accepted rows before it, found by joining per-slot fill points to the
+batch's (keys, seq) projection; the full batch is joined once, on ``seq``.
 """
 
 from __future__ import annotations
@@ -317,13 +318,21 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
             )
         )
 
-    judged = rows.join(accepted.select(SEQ, F.lit(True).alias(_ACCEPTED)), SEQ, "left").join(
-        fill_points, fine_keys, "left"
+    # Rows arriving after their fine key filled up: found on the narrow
+    # (keys, seq) projection, so the wide batch is joined once, on seq only.
+    after_fill = (
+        contenders.where(fine_known)
+        .select(*fine_keys, SEQ)
+        .join(fill_points, fine_keys)
+        .where(F.col(SEQ) > F.col(_FULL_AFTER))
+        .select(SEQ, F.lit(False).alias(_ACCEPTED))
     )
+    outcome = accepted.select(SEQ, F.lit(True).alias(_ACCEPTED)).unionByName(after_fill)
+    judged = rows.join(outcome, SEQ, "left")
     rejected = F.col(_ROW_VIOLATION).isNull() & _all_known(coarse_keys) & F.col(_ACCEPTED).isNull()
-    slot_full = fine_known & (F.col(SEQ) > F.col(_FULL_AFTER))
-    violation = F.when(rejected & slot_full, F.lit(fine.violation)).when(rejected, F.lit(coarse.violation))
-    message = F.when(rejected & slot_full, fine.message).when(rejected, coarse.message)
+    slot_full = F.col(_ACCEPTED) == F.lit(False)
+    violation = F.when(slot_full, F.lit(fine.violation)).when(rejected, F.lit(coarse.violation))
+    message = F.when(slot_full, fine.message).when(rejected, coarse.message)
     return violation, message, judged
 
 
