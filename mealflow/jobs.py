@@ -373,6 +373,11 @@ def transfer_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.transfer_chains(_table(spark, data_dir, "transfers"))
 
 
+def transfer_final_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners of the first and final reservations of every transfer chain."""
+    return graph.transfer_final_owners(_table(spark, data_dir, "transfers"), _table(spark, data_dir, "reservations"))
+
+
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of reservations connected by transfers."""
     return graph.transfer_groups(_table(spark, data_dir, "transfers"))

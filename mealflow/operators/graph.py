@@ -175,3 +175,21 @@ def transfer_groups(transfers: DataFrame) -> DataFrame:
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").select("reservation_id", "group_id", "group_size")
+
+
+def transfer_final_owners(transfers: DataFrame, reservations: DataFrame) -> DataFrame:
+    """For each moved reservation and each final reservation it ended up as:
+    the student owning each end, to see who a moved meal ended up with.
+
+    One row per (chain, owner of the start, owner of the end) combination;
+    reservation ids held by several rows multiply rows, and an end or start
+    with no known owner keeps a NULL owner.
+    """
+    owners = reservations.where(F.col("id").isNotNull()).select("id", "studentid")
+    chains = transfer_chains(transfers)
+    return (
+        chains.join(owners.select(F.col("id").alias("start_id"), F.col("studentid").alias("from_studentid")),
+                    "start_id", "left")
+        .join(owners.select(F.col("id").alias("end_id"), F.col("studentid").alias("to_studentid")), "end_id", "left")
+        .select("start_id", "end_id", "hops", "from_studentid", "to_studentid")
+    )

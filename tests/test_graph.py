@@ -115,3 +115,18 @@ def test_graph_jobs_on_made_up_chains_and_cycles(spark, tmp_path):
     assert cycles == {5: 3, 6: 3, 7: 3, 9: 2, 10: 2, 11: 1, 3: 1}
     groups = {r[0]: (r[1], r[2]) for r in graph.transfer_groups(df).collect()}
     assert groups == expected_groups(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_transfer_final_owners(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    owners = {}
+    for rid, sid in duckdb_rows(data_dir, "SELECT id, studentid FROM reservations WHERE id IS NOT NULL"):
+        owners.setdefault(rid, []).append(sid)
+    expected = []
+    for (start, end), hops in expected_chains(_pairs(data_dir)).items():
+        for a in owners.get(start, [None]):
+            for b in owners.get(end, [None]):
+                expected.append((start, end, hops, a, b))
+    got = [tuple(r) for r in jobs.transfer_final_owners(spark, data_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
