@@ -271,9 +271,12 @@ def judge(
 
 
 def _one_quota(existing, rows, eligible, quota: Quota):
+    return _one_quota_with_counts(_stored_counts(existing, list(quota.keys), "__stored"), rows, eligible, quota)
+
+
+def _one_quota_with_counts(stored, rows, eligible, quota: Quota):
     keys = list(quota.keys)
     contenders = eligible.where(_all_known(keys))
-    stored = _stored_counts(existing, keys, "__stored")
     accepted = _first_within_cap(contenders, keys, quota.cap, stored, []).select(
         SEQ, F.lit(True).alias(_ACCEPTED)
     )
@@ -336,6 +339,27 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
     return violation, message, judged
 
 
+def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quota: Quota, counts: DataFrame) -> DataFrame:
+    """:func:`judge` under row rules and one quota, with the rows that came
+    before the batch given as counts per key (the quota's keys plus
+    ``__stored``) instead of as rows."""
+    columns = incoming.columns
+    rows = incoming.withColumns(quota.keys)
+    if row_rules:
+        row_violation = F.coalesce(*[F.when(r.breaks, F.lit(r.violation)) for r in row_rules])
+        row_message = F.coalesce(*[F.when(r.breaks, r.message) for r in row_rules])
+    else:
+        row_violation = row_message = F.lit(None).cast("string")
+    rows = rows.withColumn(_ROW_VIOLATION, row_violation).withColumn(_ROW_MESSAGE, row_message)
+    eligible = rows.where(F.col(_ROW_VIOLATION).isNull())
+    violation, message, judged = _one_quota_with_counts(counts, rows, eligible, quota)
+    return judged.select(
+        *columns,
+        F.coalesce(F.col(_ROW_VIOLATION), violation).alias("violation"),
+        F.coalesce(F.col(_ROW_MESSAGE), message).alias("message"),
+    )
+
+
 # -- the guards --------------------------------------------------------------------
 
 

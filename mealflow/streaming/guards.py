@@ -1,16 +1,24 @@
 """The integrity rules on a stream of incoming rows.
 
 The stream must arrive in ascending ``seq``, cut into micro-batches in any
-way. Rows failing a row rule, rows whose rule key holds a NULL, and rows of keys
-whose stored rows already fill the cap are judged without state. The others are grouped by the table's coarsest rule key (the
-student for reservations, the pair for transfers, ...) and judged in ``seq``
-order by a stateful function that keeps, per key, how many rows it accepted
-and, for nested rules, the finer keys of those rows: at most the coarse cap of
-them, kept without expiry because the rules never expire.
+way. Stored rows enter as counts per key, computed once from a snapshot of the
+stored table when the stream first starts, so later appends to the table are
+not counted twice.
 
-Stored rows enter as counts per key, computed once from a snapshot of the
-stored table when the stream first starts and joined to each micro-batch
-(stream-static join), so later appends to the table are not counted twice.
+Tables with one quota (students, transfers, foods after the inventory rule)
+need no verdict history: a row is accepted exactly when the stored rows of its
+key, the key's earlier eligible rows and its rank in its micro-batch stay
+within the cap. A streaming aggregation (JVM side) keeps the per-key row
+count; each micro-batch gets its rows together with their keys' updated
+counts and runs the batch rule (:func:`start_counted_stream`).
+
+Reservations have two nested quotas, where earlier verdicts matter. Rows
+failing a row rule, rows whose rule key holds a NULL, and rows of keys whose
+stored rows already fill the cap are judged without state. The others are
+grouped by student and judged in ``seq`` order by a stateful function that
+keeps, per student, how many rows it accepted and the times of those rows: at
+most the coarse cap of them, kept without expiry because the rules never
+expire (:func:`judge_stream`).
 
 Each micro-batch writes its verdicts to ``verdicts/epoch=<id>`` and then
 appends the accepted rows, read back from there, to the stored table's
@@ -30,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mealflow import schemas
-from mealflow.operators.guards import table_rules
+from mealflow.operators.guards import judge_with_counts, table_rules
 from mealflow.streaming.common import epoch_path, frozen, read_epochs
 
 _PAYLOAD = "__row"
@@ -165,6 +173,88 @@ def judge_stream(incoming: DataFrame, table: str, existing: DataFrame, snapshot_
     return verdicts.select(*columns, F.col("__violation").alias("violation"), message.alias("message"))
 
 
+def start_counted_stream(
+    incoming: DataFrame,
+    table: str,
+    existing: DataFrame,
+    root: str,
+    target_path: str | None = None,
+    name: str = "stream",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start judging ``incoming`` for a table with one quota, without Python state.
+
+    Under a single quota a row is accepted exactly when the stored rows of its
+    key, plus the key's earlier rows passing the row rules, plus its own rank
+    in its micro-batch stay within the cap, whatever the earlier verdicts. So
+    the state is a per-key row count kept by a streaming aggregation (JVM
+    side); each micro-batch receives its rows together with the updated
+    counts of their keys, and is judged by the batch rule with the stored
+    plus earlier counts as the starting point.
+    """
+    row_rules, quotas = table_rules(table)
+    if len(quotas) != 1:
+        raise ValueError("counted streams need a table with exactly one quota")
+    quota = quotas[0]
+    keys = list(quota.keys)
+    columns = incoming.columns
+    spark = incoming.sparkSession
+    stored = frozen(
+        existing.withColumns(quota.keys).where(_known(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__stored")),
+        f"{root}/snapshot/counts",
+    )
+    if row_rules:
+        passes = F.coalesce(*[F.when(r.breaks, F.lit(False)) for r in row_rules], F.lit(True))
+    else:
+        passes = F.lit(True)
+    rows = incoming.withColumns(quota.keys)
+    key = F.struct(*[F.col(k) for k in keys]).alias("__k")
+    totals = (
+        rows.where(passes & _known(keys))
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__total"))
+        .select(F.lit(True).alias("__is_total"), "__k", "__total",
+                F.lit(None).cast(incoming.schema).alias("__r"))
+    )
+    raw = rows.select(F.lit(False).alias("__is_total"), key, F.lit(None).cast("long").alias("__total"),
+                      F.struct(*columns).alias("__r"))
+    stored_columns = [f.name for f in schemas.STORED[table].fields]
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        batch_rows = batch.where(~F.col("__is_total")).select("__r.*")
+        in_batch = (
+            batch_rows.withColumns(quota.keys)
+            .where(passes & _known(keys))
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("__n"))
+        )
+        earlier = (
+            batch.where(F.col("__is_total"))
+            .select("__k.*", "__total")
+            .join(in_batch, keys)
+            .select(*keys, (F.col("__total") - F.col("__n")).alias("__stored"))
+        )
+        counts = stored.unionByName(earlier).groupBy(*keys).agg(F.sum("__stored").alias("__stored"))
+        out = epoch_path(f"{root}/verdicts", epoch)
+        judge_with_counts(batch_rows, row_rules, quota, counts).write.mode("overwrite").parquet(out)
+        batch.unpersist()
+        if target_path is not None:
+            written = spark.read.parquet(out)
+            written.where(F.col("violation").isNull()).select(*stored_columns).write.mode("overwrite").parquet(
+                f"{target_path}/batch=stream-{name}-{epoch}"
+            )
+
+    writer = (
+        totals.unionByName(raw)
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{root}/checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_guard_stream(
     incoming: DataFrame,
     table: str,
@@ -176,11 +266,14 @@ def start_guard_stream(
 ) -> StreamingQuery:
     """Start judging ``incoming`` under the rules of ``table``.
 
-    Verdicts go to ``<root>/verdicts``; accepted rows are appended to the
+    Tables with one quota use :func:`start_counted_stream`; tables with two
+    nested quotas keep per-key state in Python. Verdicts go to ``<root>/verdicts``; accepted rows are appended to the
     table folder ``target_path`` (see :mod:`mealflow.plans.ingest`) when given.
     The checkpoint lives in ``<root>/checkpoint``; restarting with the same
     ``root`` resumes where the stream stopped.
     """
+    if len(table_rules(table)[1]) == 1:
+        return start_counted_stream(incoming, table, existing, root, target_path, name, available_now)
     verdicts = judge_stream(incoming, table, existing, f"{root}/snapshot")
     stored_columns = [f.name for f in schemas.STORED[table].fields]
     spark = incoming.sparkSession
