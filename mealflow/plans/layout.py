@@ -62,16 +62,18 @@ def write_clustered(
     return spark.read.parquet(path)
 
 
-def publish_by_day(df: DataFrame, path: str, day: str = "day") -> None:
+def publish_by_day(df: DataFrame, path: str, day: str = "day", writers: int = 64) -> None:
     """Write ``df`` to one folder per value of ``day``, one file per day.
 
     Only the days present in ``df`` are replaced, so rerunning one day leaves
-    every other day's folder as it was. Rows are first gathered by day, which
-    suits per-day summaries (a few rows per day) and avoids one small file per
-    day from every task.
+    every other day's folder as it was. Rows are gathered by day into
+    ``writers`` tasks: each day is written by one task (one file per day),
+    and the folders, whose cost is mostly file-system work, are spread over
+    many tasks. An explicit task count keeps adaptive execution from merging
+    a small result into a single writer.
     """
     (
-        df.repartition(day)
+        df.repartition(writers, day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day)
