@@ -291,8 +291,16 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
         raise ValueError("two quotas must nest: the first one's keys must include the second's")
     contenders = eligible.where(_all_known(coarse_keys))
     fine_known = _all_known(fine_keys)
-    stored_fine = _stored_counts(existing, fine_keys, "__stored")
-    stored_coarse = _stored_counts(existing, coarse_keys, "__stored")
+    # One aggregation of the stored rows serves both rules: per fine key
+    # (groups with a NULL fine part never match a join) and, summed, per
+    # coarse key.
+    if existing is None:
+        stored_fine = stored_coarse = None
+    else:
+        stored_fine = (
+            existing.where(_all_known(coarse_keys)).groupBy(*fine_keys).agg(F.count(F.lit(1)).alias("__stored"))
+        )
+        stored_coarse = stored_fine.groupBy(*coarse_keys).agg(F.sum("__stored").alias("__stored"))
 
     # Rows passing the fine rule (those with a NULL fine key always pass it).
     fine_ok = _first_within_cap(contenders.where(fine_known), fine_keys, fine.cap, stored_fine, [])
