@@ -54,22 +54,22 @@ WITH spelled AS (
   SELECT name, count(*) AS n,
          lower(trim(regexp_replace(nfc_normalize(name), '\\s+', ' ', 'g'))) AS normal_name
   FROM foods WHERE name IS NOT NULL GROUP BY name)
-SELECT normal_name, count(*) AS spellings, sum(n) AS food_rows
+SELECT normal_name, count(*) AS spellings, CAST(sum(n) AS BIGINT) AS food_rows
 FROM spelled GROUP BY normal_name HAVING count(*) >= 2
 """
 
 INTEGRITY_SUMMARY = """
-SELECT 'unique_student' AS rule, coalesce(sum(greatest(n - 1, 0)), 0) AS violating_rows
+SELECT 'unique_student' AS rule, CAST(coalesce(sum(greatest(n - 1, 0)), 0) AS BIGINT) AS violating_rows
   FROM (SELECT count(*) AS n FROM students WHERE studentid IS NOT NULL GROUP BY studentid)
 UNION ALL SELECT 'min_inventory', count(*) FROM foods WHERE inventory < 500
-UNION ALL SELECT 'food_slot_cap', coalesce(sum(greatest(n - 2, 0)), 0)
+UNION ALL SELECT 'food_slot_cap', CAST(coalesce(sum(greatest(n - 2, 0)), 0) AS BIGINT)
   FROM (SELECT count(*) AS n FROM foods WHERE served_at IS NOT NULL GROUP BY served_at)
-UNION ALL SELECT 'student_total_cap', coalesce(sum(greatest(n - 2, 0)), 0)
+UNION ALL SELECT 'student_total_cap', CAST(coalesce(sum(greatest(n - 2, 0)), 0) AS BIGINT)
   FROM (SELECT count(*) AS n FROM reservations WHERE studentid IS NOT NULL GROUP BY studentid)
-UNION ALL SELECT 'student_slot_cap', coalesce(sum(greatest(n - 2, 0)), 0)
+UNION ALL SELECT 'student_slot_cap', CAST(coalesce(sum(greatest(n - 2, 0)), 0) AS BIGINT)
   FROM (SELECT count(*) AS n FROM reservations WHERE studentid IS NOT NULL AND reserved_at IS NOT NULL
         GROUP BY studentid, reserved_at)
-UNION ALL SELECT 'unique_pair', coalesce(sum(greatest(n - 1, 0)), 0)
+UNION ALL SELECT 'unique_pair', CAST(coalesce(sum(greatest(n - 1, 0)), 0) AS BIGINT)
   FROM (SELECT count(*) AS n FROM transfers WHERE srcreservationid IS NOT NULL AND dstreservationid IS NOT NULL
         GROUP BY srcreservationid, dstreservationid)
 UNION ALL SELECT 'unknown_student', count(*) FROM reservations r
