@@ -153,6 +153,11 @@ def oversold_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.oversold_foods(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
 
 
+def unreserved_portions_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portions stocked, reserved and left unreserved per serving day."""
+    return reports.unreserved_portions_by_day(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
+
+
 def transfer_activity_by_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers out of and into each student's reservations."""
     return reports.transfer_activity_by_student(

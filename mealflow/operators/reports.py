@@ -407,3 +407,21 @@ def late_reservations(reservations: DataFrame, foods: DataFrame) -> DataFrame:
             seconds_between("served_at", "reserved_at").alias("late_seconds"),
         )
     )
+
+
+def unreserved_portions_by_day(foods: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Per serving day: portions stocked, portions reserved and portions left
+    unreserved, the likely waste to plan the next stock against.
+
+    Over the day's offerings with a known inventory; ``reserved_portions``
+    counts reservations with an id on any date, and an oversold offering
+    leaves 0 unreserved (never a negative amount).
+    """
+    stocked = foods.where(F.col("served_at").isNotNull() & F.col("inventory").isNotNull())
+    remaining = remaining_from_food_counts(stocked, reservations_per_food(reservations))
+    return remaining.groupBy(calendar_day("served_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("offerings"),
+        F.sum("inventory").cast("bigint").alias("stocked_portions"),
+        F.sum("reservation_count").cast("bigint").alias("reserved_portions"),
+        F.sum(F.greatest(F.col("remaining_count"), F.lit(0))).cast("bigint").alias("unreserved_portions"),
+    )

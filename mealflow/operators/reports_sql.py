@@ -177,3 +177,14 @@ SELECT r.id, r.studentid, r.foodid, r.reserved_at, f.served_at,
 FROM reservations r JOIN foods f ON r.foodid = f.id
 WHERE r.reserved_at > f.served_at
 """
+
+UNRESERVED_PORTIONS_BY_DAY = """
+SELECT CAST(f.served_at AS DATE) AS day, count(*) AS offerings,
+       CAST(sum(f.inventory) AS BIGINT) AS stocked_portions,
+       CAST(sum(coalesce(s.n, 0)) AS BIGINT) AS reserved_portions,
+       CAST(sum(greatest(f.inventory - coalesce(s.n, 0), 0)) AS BIGINT) AS unreserved_portions
+FROM foods f
+LEFT JOIN (SELECT foodid, count(id) AS n FROM reservations GROUP BY foodid) s ON f.id = s.foodid
+WHERE f.served_at IS NOT NULL AND f.inventory IS NOT NULL
+GROUP BY 1
+"""

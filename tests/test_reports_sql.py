@@ -24,6 +24,7 @@ CASES = [
     (jobs.student_spend, q.STUDENT_SPEND, False),
     (jobs.food_fill_rate, q.FOOD_FILL_RATE, False),
     (jobs.oversold_foods, q.OVERSOLD_FOODS, False),
+    (jobs.unreserved_portions_by_day, q.UNRESERVED_PORTIONS_BY_DAY, False),
     (jobs.transfer_activity_by_student, q.TRANSFER_ACTIVITY_BY_STUDENT, False),
     (jobs.cross_student_transfers, q.CROSS_STUDENT_TRANSFERS, False),
     (jobs.late_reservations, q.LATE_RESERVATIONS, False),
