@@ -31,6 +31,8 @@ slot ranks never need the verdicts of the total rule. The reason reported for
 a rejected row is the slot rule when its slot already held ``slot cap`` stored
 or accepted rows before it, found by joining per-slot fill points to the
 batch's (keys, seq) projection; the full batch is joined once, on ``seq``.
+The stored per-slot counts and the accepted rows, each used several times,
+are checkpointed to the shared folder, so neither table is scanned per use.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealflow.schemas import TARGET_OF
+from mealflow.session import ensure_checkpoint_dir
 
 SEQ = "seq"
 _ACCEPTED = "__accepted"
@@ -195,6 +198,11 @@ def table_rules(table: str) -> tuple[list[RowRule], list[Quota]]:
 # -- evaluation ------------------------------------------------------------------
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _all_known(names) -> Column:
     cond = F.lit(True)
     for name in names:
@@ -294,10 +302,13 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
     # One aggregation of the stored rows serves both rules: per fine key
     # (groups with a NULL fine part never match a join) and, summed, per
     # coarse key.
+    # The counts and the accepted rows are each used several times below;
+    # they are checkpointed to the shared folder so that neither table is
+    # scanned again for each use (and a lost executor costs nothing).
     if existing is None:
         stored_fine = stored_coarse = None
     else:
-        stored_fine = (
+        stored_fine = _materialise(
             existing.where(_all_known(coarse_keys)).groupBy(*fine_keys).agg(F.count(F.lit(1)).alias("__stored"))
         )
         stored_coarse = stored_fine.groupBy(*coarse_keys).agg(F.sum("__stored").alias("__stored"))
@@ -306,7 +317,7 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
     fine_ok = _first_within_cap(contenders.where(fine_known), fine_keys, fine.cap, stored_fine, [])
     no_fine_key = contenders.where(~fine_known).select(*fine_keys, SEQ)
     slot_ok = fine_ok.unionByName(no_fine_key)
-    accepted = _first_within_cap(slot_ok, coarse_keys, coarse.cap, stored_coarse, fine_keys)
+    accepted = _materialise(_first_within_cap(slot_ok, coarse_keys, coarse.cap, stored_coarse, fine_keys))
 
     # Where a fine key fills up: after its (cap - stored)-th accepted row, or
     # from the start when the stored rows already reach the cap.

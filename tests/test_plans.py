@@ -49,12 +49,26 @@ def test_reports_read_only_needed_columns(spark, sf0001):
     assert any("PushedFilters: [IsNotNull(served_at), GreaterThanOrEqual(served_at" in line for line in plan.split("\n"))
 
 
-@pytest.mark.parametrize("name", ["guard_unique_student", "guard_student_total_cap", "admit_reservations",
-                                  "guard_unique_pair", "admit_foods"])
+@pytest.mark.parametrize("name", ["guard_unique_student", "guard_student_total_cap", "guard_unique_pair",
+                                  "admit_foods", "guard_student_slot_cap"])
 def test_rule_ranking_is_limited_before_the_shuffle(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
-    partial = [i for i, line in enumerate(plan.split("\n")) if "WindowGroupLimit" in line and "Partial" in line]
-    windows = [line for line in plan.split("\n") if re.search(r"\bWindow \[", line)]
+    lines = plan.split("\n")
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    windows = [line for line in lines if re.search(r"\bWindow \[", line)]
     assert partial
-    # every window ranks rows already cut to the cap, or ranks accepted rows only
-    assert len(windows) <= len(partial) + 1
+    assert len(windows) <= len(partial)
+
+
+def test_nested_rules_rank_within_the_cap_and_scan_each_table_once_more(spark, sf0001):
+    from mealflow.operators import guards
+    from mealflow.sources.tables import read_batch, table_path
+    batch = read_batch(spark, table_path(sf0001, "reservation_requests"), "reservation_requests")
+    ranked = guards._first_within_cap(batch.where("studentid IS NOT NULL"), ["studentid", "reserved_at"], 2, None, [])
+    assert "WindowGroupLimit" in plan_text(ranked) and "Partial" in plan_text(ranked)
+    spark.sparkContext.setLogLevel("ERROR")
+    final = plan_text(jobs.admit_reservations(spark, sf0001))
+    # counts and accepted rows come from checkpoints; the batch is read for the
+    # final join and for the rows after a slot filled
+    assert len(re.findall(r"FileScan parquet .*reservation_requests", final)) <= 2
+    assert not re.findall(r"FileScan parquet .*/reservations\.parquet", final)
