@@ -146,15 +146,14 @@ def food_name_variants(foods: DataFrame) -> DataFrame:
     )
 
 
-def _rule_count(rule: str, count: Column, df: DataFrame) -> DataFrame:
-    return df.agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("violating_rows")).select(
-        F.lit(rule).alias("rule"), "violating_rows"
-    )
+def _as_rows(totals: DataFrame, rules: list[str]) -> DataFrame:
+    # One row per rule from a one-row DataFrame of totals named after the rules.
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return totals.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violating_rows)")
 
 
-def _excess_rows(rule: str, df: DataFrame, keys: list[str], cap: int) -> DataFrame:
-    per_key = df.where(_known(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return _rule_count(rule, F.sum(F.greatest(F.col("n") - F.lit(cap), F.lit(0))), per_key)
+def _excess(n: Column, cap: int) -> Column:
+    return F.greatest(n - F.lit(cap), F.lit(0))
 
 
 def integrity_summary(
@@ -162,38 +161,74 @@ def integrity_summary(
 ) -> DataFrame:
     """Rows breaking each rule of the system, one row per rule (nine rows).
 
-    Group rules count the rows beyond the cap; row rules count rows.
+    Group rules count the rows beyond the cap; row rules count rows. Each
+    table is read once: reservations are flagged against the known students
+    and foods, then counted per (student, time) and per student together.
     """
     known_students = _known_keys(students, "studentid", "studentid", "__s")
     known_foods = _known_keys(foods, "id", "foodid", "__f")
+    flagged = (
+        reservations.select("studentid", "foodid", "reserved_at")
+        .join(known_students, "studentid", "left")
+        .join(known_foods, "foodid", "left")
+        .select(
+            "studentid",
+            "reserved_at",
+            (F.col("studentid").isNotNull() & F.col("__s").isNull()).cast("int").alias("us"),
+            (F.col("foodid").isNotNull() & F.col("__f").isNull()).cast("int").alias("uf"),
+        )
+    )
+    per_slot = flagged.groupBy("studentid", "reserved_at").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("us").alias("us"), F.sum("uf").alias("uf")
+    )
+    slot_excess = F.when(_known("studentid", "reserved_at"), _excess(F.col("n"), 2)).otherwise(F.lit(0))
+    per_student = per_slot.groupBy("studentid").agg(
+        F.sum("n").alias("n"), F.sum(slot_excess).alias("slot_excess"),
+        F.sum("us").alias("us"), F.sum("uf").alias("uf"),
+    )
+    reservation_totals = per_student.agg(
+        F.sum(F.when(F.col("studentid").isNotNull(), _excess(F.col("n"), 2))).alias("student_total_cap"),
+        F.sum("slot_excess").alias("student_slot_cap"),
+        F.sum("us").alias("unknown_student"),
+        F.sum("uf").alias("unknown_food"),
+    )
+
+    food_totals = (
+        foods.groupBy("served_at")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("inventory") < 500, True)).alias("low"))
+        .agg(
+            F.sum(F.when(F.col("served_at").isNotNull(), _excess(F.col("n"), 2))).alias("food_slot_cap"),
+            F.sum("low").alias("min_inventory"),
+        )
+    )
+    student_totals = (
+        students.where(F.col("studentid").isNotNull())
+        .groupBy("studentid")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(_excess(F.col("n"), 1)).alias("unique_student"))
+    )
     ids = reservations.where(F.col("id").isNotNull()).select("id").distinct()
-    unknown_reservation = (
-        transfers.join(ids.select(F.col("id").alias("srcreservationid"), F.lit(True).alias("__s")),
-                       "srcreservationid", "left")
-        .join(ids.select(F.col("id").alias("dstreservationid"), F.lit(True).alias("__d")),
-              "dstreservationid", "left")
-        .where(
-            (F.col("srcreservationid").isNotNull() & F.col("__s").isNull())
-            | (F.col("dstreservationid").isNotNull() & F.col("__d").isNull())
+    unknown_end = (
+        (F.col("srcreservationid").isNotNull() & F.col("__s").isNull())
+        | (F.col("dstreservationid").isNotNull() & F.col("__d").isNull())
+    )
+    transfer_totals = (
+        transfers.select("srcreservationid", "dstreservationid")
+        .join(ids.select(F.col("id").alias("srcreservationid"), F.lit(True).alias("__s")), "srcreservationid", "left")
+        .join(ids.select(F.col("id").alias("dstreservationid"), F.lit(True).alias("__d")), "dstreservationid", "left")
+        .groupBy("srcreservationid", "dstreservationid")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(unknown_end, True)).alias("unknown"))
+        .agg(
+            F.sum(F.when(_known("srcreservationid", "dstreservationid"), _excess(F.col("n"), 1))).alias("unique_pair"),
+            F.sum("unknown").alias("unknown_reservation"),
         )
     )
     parts = [
-        _excess_rows("unique_student", students, ["studentid"], 1),
-        _rule_count("min_inventory", F.count(F.lit(1)), foods.where(F.col("inventory") < 500)),
-        _excess_rows("food_slot_cap", foods, ["served_at"], 2),
-        _excess_rows("student_total_cap", reservations, ["studentid"], 2),
-        _excess_rows("student_slot_cap", reservations, ["studentid", "reserved_at"], 2),
-        _excess_rows("unique_pair", transfers, ["srcreservationid", "dstreservationid"], 1),
-        _rule_count(
-            "unknown_student",
-            F.count(F.lit(1)),
-            reservations.where(F.col("studentid").isNotNull()).join(known_students, "studentid", "left_anti"),
-        ),
-        _rule_count(
-            "unknown_food",
-            F.count(F.lit(1)),
-            reservations.where(F.col("foodid").isNotNull()).join(known_foods, "foodid", "left_anti"),
-        ),
-        _rule_count("unknown_reservation", F.count(F.lit(1)), unknown_reservation),
+        _as_rows(student_totals, ["unique_student"]),
+        _as_rows(food_totals, ["min_inventory", "food_slot_cap"]),
+        _as_rows(reservation_totals, ["student_total_cap", "student_slot_cap", "unknown_student", "unknown_food"]),
+        _as_rows(transfer_totals, ["unique_pair", "unknown_reservation"]),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select(
+        "rule", F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows")
+    )
