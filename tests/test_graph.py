@@ -5,7 +5,8 @@ from collections import defaultdict, deque
 import pytest
 
 from mealflow import jobs
-from tests.compare import duckdb_rows
+from mealflow.operators import graph_sql
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 PAIRS = "SELECT srcreservationid, dstreservationid FROM transfers"
 
@@ -130,3 +131,16 @@ def test_transfer_final_owners(spark, request, scale):
                 expected.append((start, end, hops, a, b))
     got = [tuple(r) for r in jobs.transfer_final_owners(spark, data_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+SQL_CASES = [
+    (jobs.transfer_chains, graph_sql.CHAINS_TO_FINAL_RESERVATIONS),
+    (jobs.transfer_cycles, graph_sql.SHORTEST_CYCLES),
+    (jobs.transfer_groups, graph_sql.CONNECTED_GROUPS),
+    (jobs.transfer_final_owners, graph_sql.CHAIN_END_OWNERS),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_graph_job_matches_recursive_sql(spark, odd, job, sql):
+    assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql))
