@@ -23,6 +23,7 @@ one shingle. Null ids link with nothing; rows with one id and different texts ar
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealflow.llm.components import components
-from mealflow.llm.tables import written
+from mealflow.llm.tables import narrow_side, written
 from mealflow.llm.wordwise import slices
 
 WORDS = 5
@@ -38,6 +39,12 @@ PERCENT = 75
 ORDERS = 3
 #: Shingles known to be frequent, at most; the choice affects speed only.
 FREQUENT = 200_000
+#: Bytes of text hashed at once; each takes about 40 bytes of memory meanwhile.
+SLICE_BYTES = 3 << 20
+#: Documents in a block when pairs are compared.
+BLOCK_DOCS = 1_000
+#: Shingles of one partition that are counted together.
+COUNTED = 4_000_000
 SETS = "doc_id BIGINT, n BIGINT, digest BIGINT, digest2 BIGINT, row BIGINT"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,73 +99,102 @@ def prefix_length(n: int, percent: int = PERCENT) -> int:
     return n - -(-percent * n // 100) + 1
 
 
-def _ranks(tokens: np.ndarray, order: int, frequent: np.ndarray) -> np.ndarray:
-    """Places of shingles in a global order: frequent ones last, else as a hash falls."""
-    rank = _mixed(tokens * np.uint64(2 * order + 3) + np.uint64(order)) >> np.uint64(1)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-        rank |= (frequent[at] == tokens).astype(np.uint64) << np.uint64(63)
-    return rank
+@dataclass
+class Frequencies:
+    """Frequent shingles, ascending, and the power of two that their counts reach."""
 
+    tokens: np.ndarray
+    classes: np.ndarray
 
-def _prefix(tokens: np.ndarray, order: int, frequent: np.ndarray, percent: int) -> np.ndarray:
-    count = prefix_length(len(tokens), percent)
-    if count >= len(tokens):
-        return tokens
-    return tokens[np.argpartition(_ranks(tokens, order, frequent), count - 1)[:count]]
+    def ranks(self, tokens: np.ndarray, order: int) -> np.ndarray:
+        """Places of shingles in a global order: rare ones first, and within a class as a hash falls."""
+        rank = _mixed(tokens * np.uint64(2 * order + 3) + np.uint64(order)) >> np.uint64(6)
+        if len(self.tokens):
+            at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
+            rank |= np.where(self.tokens[at] == tokens, self.classes[at], np.uint64(0)) << np.uint64(58)
+        return rank
+
+    def prefix(self, tokens: np.ndarray, order: int, percent: int) -> np.ndarray:
+        count = prefix_length(len(tokens), percent)
+        if count >= len(tokens):
+            return tokens
+        return np.sort(tokens[np.argpartition(self.ranks(tokens, order), count - 1)[:count]])
+
+
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values of an ascending array each of the others has."""
+    found = np.concatenate(others)
+    hits = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+    return np.add.reduceat(hits, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
 
 
 def _sets(words: int):
     """Size and digest of each set, and after them the shingles often met in the partition."""
 
+    names = ["doc_id", "n", "digest", "digest2", "row"]
+
+    def often(found: list[np.ndarray]) -> pa.RecordBatch:
+        tokens, counts = np.unique(np.concatenate(found), return_counts=True)
+        kept = counts > 2
+        none = pa.nulls(int(kept.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [none, pa.array(counts[kept].astype(np.int64)), pa.array(tokens[kept].view(np.int64)), none, pa.array(np.ones(len(none), np.int64))], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: list[np.ndarray] = []
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 found = shingles(rows["text"], words)
-                digests = np.array([[_mixed(s).sum(), (_mixed(s ^ _MIX)).sum()] for s in found], np.uint64).reshape(-1, 2)
+                digests = np.array([[_mixed(s).sum(), _mixed(s ^ _MIX).sum()] for s in found], np.uint64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array([len(s) for s in found], pa.int64()), pa.array(digests[:, 0].view(np.int64)),
-                     pa.array(digests[:, 1].view(np.int64)), pa.nulls(len(found), pa.int64())], ["doc_id", "n", "digest", "digest2", "row"])
-                # Counts of shingles that several texts of the slice share.
-                tokens, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                often = counts > 2
-                k = int(often.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(k, pa.int64()), pa.array(counts[often].astype(np.int64)), pa.array(tokens[often].view(np.int64)),
-                     pa.nulls(k, pa.int64()), pa.array(np.ones(k, np.int64))], ["doc_id", "n", "digest", "digest2", "row"])
+                     pa.array(digests[:, 1].view(np.int64)), pa.nulls(len(found), pa.int64())], names)
+                recent += found
+                if sum(map(len, recent)) > COUNTED:
+                    yield often(recent)
+                    recent = []
+        if recent:
+            yield often(recent)
 
     return run
 
 
-def _prefixes(frequent: np.ndarray, words: int, percent: int):
+def _prefixes(frequent: Frequencies, words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
-                found = [_prefix(s, 0, frequent, percent) for s in shingles(rows["text"], words)]
-                sizes = np.array([len(s) for s in found])
-                row = pa.array(np.repeat(np.arange(len(found)), sizes))
+            for rows in slices(batch, "text", SLICE_BYTES):
+                found = [frequent.prefix(s, 0, percent) for s in shingles(rows["text"], words)]
+                row = pa.array(np.repeat(np.arange(len(found)), [len(s) for s in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [rows["rep"].take(row), rows["n"].take(row), rows["copies"].take(row), pa.array(np.concatenate(found).view(np.int64))],
-                    ["rep", "n", "copies", "token"])
+                    [rows["doc_id"].take(row), pa.array(np.concatenate(found).view(np.int64))], ["rep", "token"])
 
     return run
 
 
-def _compared(frequent: np.ndarray, percent: int):
+def _compared(frequent: Frequencies, percent: int):
     """Pairs that link: every order's prefixes must meet before whole sets are compared."""
 
-    def links(a: np.ndarray, b: np.ndarray) -> bool:
-        for order in range(1, ORDERS):
-            if not len(np.intersect1d(_prefix(a, order, frequent, percent), _prefix(b, order, frequent, percent), assume_unique=True)):
-                return False
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= percent * (len(a) + len(b) - shared)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist(), strict=True)
-            keep = pa.array([links(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in sets], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
+    def run(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        known = {}
+        for rep, coded in zip(sets["rep"].to_pylist(), sets["tokens"].to_pylist(), strict=True):
+            tokens = np.frombuffer(coded, np.uint64)
+            known[rep] = [*(frequent.prefix(tokens, order, percent) for order in range(1, ORDERS)), tokens]
+        pairs = pairs.select(["a", "b"]).sort_by("a")
+        a, b = pairs["a"].to_numpy(), pairs["b"].to_numpy()
+        cuts = np.flatnonzero(np.diff(a, prepend=-1, append=-1) != 0).tolist() if len(a) else []
+        keep = np.zeros(len(a), bool)
+        for start, stop in zip(cuts, cuts[1:], strict=False):
+            own, rows = known[a[start]], np.arange(start, stop)
+            for order in range(ORDERS):
+                if len(rows):
+                    others = [known[i][order] for i in b[rows].tolist()]
+                    shared = _shared(own[order], others)
+                    if order < ORDERS - 1:
+                        rows = rows[shared > 0]
+            if len(rows):
+                union = len(own[-1]) + np.array([len(x) for x in others]) - shared
+                keep[rows[100 * shared >= percent * union]] = True
+        return pairs.filter(pa.array(keep))
 
     return run
 
@@ -166,7 +202,7 @@ def _compared(frequent: np.ndarray, percent: int):
 def _token_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
                     [rows["rep"], pa.array([s.tobytes() for s in shingles(rows["text"], words)], pa.binary())], ["rep", "tokens"])
 
@@ -181,25 +217,29 @@ def similar_groups(
     seen = written(texts.mapInArrow(_sets(words), SETS), "shingle-sets")
     sets = seen.where("row IS NULL")
     counted = seen.where("row IS NOT NULL").groupBy("digest").agg(F.sum("n").alias("n"))
-    frequent = np.array(sorted(
-        np.uint64(r["digest"] % 2**64) for r in counted.orderBy(F.desc("n"), "digest").limit(FREQUENT).collect()), np.uint64)
+    top = counted.orderBy(F.desc("n"), "digest").limit(FREQUENT).toPandas()
+    order = np.argsort(tokens := top["digest"].to_numpy(np.int64).view(np.uint64))
+    frequent = Frequencies(tokens[order], np.minimum(np.log2(top["n"].to_numpy(float)), 62).astype(np.uint64)[order])
 
     same = ["n", "digest", "digest2"]
     reps = written(
         sets.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "representatives")
-    chosen = texts.join(reps.select("rep", "n", "copies").dropDuplicates(["rep"]), F.col("doc_id") == F.col("rep"))
-    index = written(chosen.select("rep", "n", "copies", "text").mapInArrow(
-        _prefixes(frequent, words, percent), "rep BIGINT, n BIGINT, copies BIGINT, token BIGINT"), "prefixes")
-    # A shingle in one prefix only leads nowhere; the others name their likeliest centre.
-    centre = F.max(F.struct("copies", (-F.col("rep")).alias("rep"), "n")).alias("centre")
-    shared = written(index.groupBy("token").agg(F.count("*").alias("holders"), centre).where("holders > 1"), "shared-prefixes")
-    index = written(index.join(shared, "token").select("token", "rep", "n", "centre"), "shared-index")
+    # Copies are left out by their ids, so that texts are not moved.
+    extra = sets.where("n > 0").join(reps.select("rep"), F.col("doc_id") == F.col("rep"), "left_anti").select(F.col("doc_id").alias("extra")).distinct()
+    chosen = texts.where("doc_id IS NOT NULL").join(narrow_side(written(extra, "copies")), F.col("doc_id") == F.col("extra"), "left_anti")
+    index = written(chosen.mapInArrow(_prefixes(frequent, words, percent), "rep BIGINT, token BIGINT"), "prefixes")
+    # A shingle in one prefix only leads nowhere.
+    shared = written(index.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token"), "shared-prefixes")
+    about = narrow_side(reps.groupBy("rep").agg(F.max("n").alias("n"), F.max("copies").alias("copies")))
+    index = written(index.join(shared, "token").join(about, "rep"), "shared-index")
+    # The others name the holder with most copies, their likeliest centre.
+    centres = written(index.groupBy("token").agg(F.max(F.struct("copies", (-F.col("rep")).alias("rep"), "n")).alias("centre")), "centres")
 
     def fits(x, y):
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
     near = F.col("centre.n")
-    tried = index.where(fits(F.col("n"), near) & (F.col("rep") != -F.col("centre.rep"))).groupBy("rep").agg(F.max("centre").alias("centre"))
+    tried = index.join(centres, "token").where(fits(F.col("n"), near) & (F.col("rep") != -F.col("centre.rep"))).groupBy("rep").agg(F.max("centre").alias("centre"))
     pairs = written(tried.select(F.col("rep").alias("a"), (-F.col("centre.rep")).alias("b")), "pairs")
     first = _linked(texts, pairs, frequent, words, percent)
 
@@ -225,11 +265,16 @@ def similar_groups(
         F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
+def _linked(texts: DataFrame, pairs: DataFrame, frequent: Frequencies, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) that link."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    wanted = narrow_side(written(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "paired"))
     found = written(texts.join(wanted, F.col("doc_id") == F.col("rep")).select("rep", "text").mapInArrow(
         _token_sets(words), "rep BIGINT, tokens BINARY"), "token-sets")
-    both = pairs.join(found.select(F.col("rep").alias("a"), F.col("tokens").alias("set_a")), "a").join(
-        found.select(F.col("rep").alias("b"), F.col("tokens").alias("set_b")), "b")
-    return written(both.select("a", "b", "set_a", "set_b").mapInArrow(_compared(frequent, percent), "a BIGINT, b BIGINT"), "links")
+    # Pairs meet in squares of two blocks of documents, so a set in many pairs moves once per square.
+    blocks = max(1, -(-found.count() // BLOCK_DOCS))
+
+    square = F.struct(*[F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b")])
+    squares = written(pairs.select("a", "b", F.xxhash64(square).alias("square")), "squares")
+    members = squares.select(F.col("square").alias("own"), F.explode(F.array("a", "b")).alias("rep")).distinct().join(found, "rep")
+    linked = squares.groupBy("square").cogroup(members.groupBy("own")).applyInArrow(_compared(frequent, percent), "a BIGINT, b BIGINT")
+    return written(linked, "links")

@@ -17,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by one Python worker; beyond it the memory starts afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 600_000
 #: Words handed to the library as one string.
 JOINED = 64
 #: Bytes of text encoded at once, unless one text is longer.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class WordwiseEncoder:
