@@ -342,10 +342,9 @@ def cluster_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-day summary, one folder per day; returns the published rows."""
     target = run_folder(spark, "daily_summary") + "/summary"
-    layout.publish_by_day(
-        reports.daily_summary(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations")), target
-    )
-    return layout.read_published(spark, target).select(
+    summary = reports.daily_summary(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
+    layout.publish_by_day(summary, target)
+    return layout.read_published(spark, target, schema=summary.schema).select(
         "day", "foods_served", "reservation_count", "distinct_students", "revenue", "oversold_foods"
     )
 

@@ -102,7 +102,9 @@ def approx_top_students(reservations: DataFrame, share: float = 0.01, error: flo
     """
     k = int(-(-1 // error))
     summary_schema = T.StructType([T.StructField("studentid", T.LongType()), T.StructField("count", T.LongType())])
-    summaries = reservations.select("studentid").mapInPandas(_summarise(k, "studentid"), summary_schema)
+    summaries = reservations.select("studentid").where(
+        F.col("studentid").isNotNull()  # a NULL would turn the ids of its batch into floats
+    ).mapInPandas(_summarise(k, "studentid"), summary_schema)
     total = reservations.where(F.col("studentid").isNotNull()).agg(F.count(F.lit(1)))
     threshold = F.lit(share - 1.0 / (k + 1)) * total.scalar()
     return (

@@ -161,37 +161,28 @@ def integrity_summary(
 ) -> DataFrame:
     """Rows breaking each rule of the system, one row per rule (nine rows).
 
-    Group rules count the rows beyond the cap; row rules count rows. Each
-    table is read once: reservations are flagged against the known students
-    and foods, then counted per (student, time) and per student together.
+    Group rules count the rows beyond the cap; row rules count rows.
+    Reservations are counted per student and per food before those counts are
+    joined, so a student with a large share of all rows joins as one row.
     """
-    known_students = _known_keys(students, "studentid", "studentid", "__s")
-    known_foods = _known_keys(foods, "id", "foodid", "__f")
-    flagged = (
-        reservations.select("studentid", "foodid", "reserved_at")
-        .join(known_students, "studentid", "left")
-        .join(known_foods, "foodid", "left")
-        .select(
-            "studentid",
-            "reserved_at",
-            (F.col("studentid").isNotNull() & F.col("__s").isNull()).cast("int").alias("us"),
-            (F.col("foodid").isNotNull() & F.col("__f").isNull()).cast("int").alias("uf"),
+    known_students = _known_keys(students, "studentid", "known_student", "__s")
+    known_foods = _known_keys(foods, "id", "known_food", "__f")
+    per_student = (
+        reservations.groupBy("studentid", "reserved_at").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("studentid").agg(
+            F.sum("n").alias("n"),
+            F.sum(F.when(_known("reserved_at"), _excess(F.col("n"), 2)).otherwise(F.lit(0))).alias("slot_excess"),
         )
+        .where(F.col("studentid").isNotNull())
     )
-    per_slot = flagged.groupBy("studentid", "reserved_at").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("us").alias("us"), F.sum("uf").alias("uf")
-    )
-    slot_excess = F.when(_known("studentid", "reserved_at"), _excess(F.col("n"), 2)).otherwise(F.lit(0))
-    per_student = per_slot.groupBy("studentid").agg(
-        F.sum("n").alias("n"), F.sum(slot_excess).alias("slot_excess"),
-        F.sum("us").alias("us"), F.sum("uf").alias("uf"),
-    )
-    reservation_totals = per_student.agg(
-        F.sum(F.when(F.col("studentid").isNotNull(), _excess(F.col("n"), 2))).alias("student_total_cap"),
+    student_rules = per_student.join(known_students, F.col("studentid") == F.col("known_student"), "left").agg(
+        F.sum(_excess(F.col("n"), 2)).alias("student_total_cap"),
         F.sum("slot_excess").alias("student_slot_cap"),
-        F.sum("us").alias("unknown_student"),
-        F.sum("uf").alias("unknown_food"),
+        F.sum(F.when(F.col("__s").isNull(), F.col("n"))).alias("unknown_student"),
     )
+    per_food = reservations.where(F.col("foodid").isNotNull()).groupBy("foodid").agg(F.count(F.lit(1)).alias("n"))
+    unknown_foods = per_food.join(known_foods, F.col("foodid") == F.col("known_food"), "left_anti").agg(
+        F.sum("n").alias("unknown_food"))
 
     food_totals = (
         foods.groupBy("served_at")
@@ -226,7 +217,8 @@ def integrity_summary(
     parts = [
         _as_rows(student_totals, ["unique_student"]),
         _as_rows(food_totals, ["min_inventory", "food_slot_cap"]),
-        _as_rows(reservation_totals, ["student_total_cap", "student_slot_cap", "unknown_student", "unknown_food"]),
+        _as_rows(student_rules, ["student_total_cap", "student_slot_cap", "unknown_student"]),
+        _as_rows(unknown_foods, ["unknown_food"]),
         _as_rows(transfer_totals, ["unique_pair", "unknown_reservation"]),
     ]
     return reduce(DataFrame.unionByName, parts).select(

@@ -5,7 +5,7 @@ on which a dish was offered but not reserved as zero. A dish is identified by
 its normal name (see :func:`mealflow.functions.normal_dish_name`), so
 spellings that differ only by case, spaces or Unicode form share a history.
 
-The forecast for a dish on a coming day is, over the last ``window_days`` of
+The forecast for a dish on a coming day is, over the last ``window_days`` (by default all) of
 history, the overall mean per offering plus a dish effect plus a weekday
 effect. Each effect is the group's mean minus the overall mean, shrunk by
 empirical Bayes: weight ``n * tau2 / (n * tau2 + sigma2)`` for a group with
@@ -58,13 +58,15 @@ def forecast_from_history(
     history: DataFrame,
     start,
     horizon: int = 7,
-    window_days: int = 365,
+    window_days: int | None = None,
     z: float = 1.645,
 ) -> DataFrame:
     """Forecast per dish for the ``horizon`` days from ``start`` (a date),
-    learnt from the ``window_days`` of ``history`` before ``start``."""
+    learnt from all ``history`` before ``start``, or its last ``window_days``."""
     start_day = F.lit(start).cast("date")
-    recent = history.where((F.col("day") < start_day) & (F.col("day") >= F.date_sub(start_day, window_days)))
+    recent = history.where(F.col("day") < start_day)
+    if window_days is not None:
+        recent = recent.where(F.col("day") >= F.date_sub(start_day, window_days))
     mean = recent.agg(F.avg("reservations")).scalar()
     per_dish = recent.groupBy("dish").agg(F.var_samp("reservations").alias("v"), F.count(F.lit(1)).alias("n"))
     sigma2 = F.coalesce(

@@ -8,13 +8,15 @@ sub-folder per write, ``batch=<batch id>``. Appending a batch:
 2. writes the verdicts once to a staging folder and works from that copy,
    because verdicts computed lazily would change once the table grows;
 3. in ``raise`` mode, fails naming the first rejected ``seq`` if any row is
-   rejected, before writing anything to the table or the quarantine;
+   rejected; nothing is written to the table or the quarantine and the verdicts
+   are removed, so a corrected batch may come under the same id;
 4. writes the accepted rows (stored columns only) to ``batch=<id>`` of the
    table and the rejected rows to ``batch=<id>`` of the quarantine table,
    each replacing only its own folder.
 
 A rerun after a stop at any point therefore leaves each accepted row stored
-exactly once. Appends to one table need a single writer at a time.
+exactly once. An id belongs to the batch appended under it: another batch with
+that id is refused. Appends to one table need a single writer at a time.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ class RejectedBatch(Exception):
     """A batch refused in ``raise`` mode because some row breaks a rule."""
 
 
+class BatchIdTaken(ValueError):
+    """Another batch was already appended under the same id."""
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +50,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _fingerprint(rows: DataFrame, columns: list[str]) -> tuple:
+    # Equal for equal rows in any order; NULLs count with their column's place.
+    cells = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("\x00")).alias(c) for c in columns])
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(cells).cast("decimal(38,0)"))).first())
+
+
 def batch_folders(spark: SparkSession, table_path: str) -> list[str]:
     """The ``batch=`` sub-folders of a table (a metadata listing)."""
     fs, p = _fs(spark, table_path)
@@ -92,7 +104,12 @@ def guarded_append(
         raise ValueError("batch_id must be a plain, non-empty name other than 'initial'")
     spark = batch.sparkSession
     verdict_path = f"{staging_path}/batch={batch_id}"
-    if not _exists(spark, f"{verdict_path}/_SUCCESS"):
+    judged = _exists(spark, f"{verdict_path}/_SUCCESS")
+    if judged and _fingerprint(batch, batch.columns) != _fingerprint(spark.read.parquet(verdict_path), batch.columns):
+        if _exists(spark, f"{table_path}/batch={batch_id}"):
+            raise BatchIdTaken(f"another batch was appended under id {batch_id}")
+        judged = False  # verdicts of a batch that never reached the table
+    if not judged:
         stored = read_stored(spark, table_path, table, excluding=batch_id)
         admit(table, stored, batch).write.mode("overwrite").parquet(verdict_path)
     verdicts = spark.read.parquet(verdict_path)
@@ -100,6 +117,9 @@ def guarded_append(
     if mode == "raise":
         first = verdicts.where(F.col("violation").isNotNull()).agg(F.min("seq")).first()[0]
         if first is not None:
+            if not judged:
+                fs, folder = _fs(spark, verdict_path)
+                fs.delete(folder, True)
             raise RejectedBatch(f"batch {batch_id} refused: row with seq {first} breaks a rule")
 
     stored_columns = [f.name for f in schemas.STORED[table].fields]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealflow.operators.audits import distinct_reservations
 
@@ -81,7 +82,10 @@ def publish_by_day(df: DataFrame, path: str, day: str = "day", writers: int = 64
     )
 
 
-def read_published(spark, path: str, day: str = "day") -> DataFrame:
-    """Read a table written by :func:`publish_by_day`, with ``day`` as a date."""
-    df = spark.read.parquet(path)
+def read_published(spark, path: str, day: str = "day", schema: StructType | None = None) -> DataFrame:
+    """Read a table written by :func:`publish_by_day`, with ``day`` as a date.
+
+    A table without any day has no file to tell its columns; ``schema`` does.
+    """
+    df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     return df.withColumn(day, F.col(day).cast("date"))

@@ -29,6 +29,8 @@ def partition_options(column: str, lower: int, upper: int, num_partitions: int)
 
 def _reader(spark: SparkSession, url: str, options: dict | None):
     reader = spark.read.format("jdbc").option("url", url).option("fetchsize", "10000")
+    # Stored times have no zone; without this they would arrive as zoned ones.
+    reader = reader.option("preferTimestampNTZ", "true")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader

@@ -82,16 +82,23 @@ def read_batch(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(_reader(spark, path).parquet(path), schemas.INCOMING[name], name, strict=True)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return not files.exists(location) or files.getFileStatus(location).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table or batch ``name`` as a stream of newly arriving Parquet files.
 
-    ``path`` is either a folder that receives new files or one Parquet file.
+    ``path`` is either a folder that receives new files, whatever its name, or
+    one Parquet file.
     """
     schema = schemas.ALL[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    if not _is_folder(spark, path):
         folder, _, file_name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
     return reader.parquet(path)

@@ -43,8 +43,8 @@ def _effects(recent, groups, mean, sigma2):
     return (w * (g["mean"] - mean)).to_dict(), g["count"].to_dict()
 
 
-def pandas_forecast(history, start, horizon=7, window=365, z=1.645):
-    recent = history[(history["day"] < start) & (history["day"] >= start - dt.timedelta(days=window))].copy()
+def pandas_forecast(history, start, horizon=7, z=1.645):
+    recent = history[history["day"] < start].copy()
     mean = recent["n"].mean()
     per = recent.groupby("dish")["n"].agg(["var", "count"])
     per = per[per["count"] > 1]

@@ -58,6 +58,25 @@ def test_raise_mode_writes_nothing_when_a_row_is_rejected(spark, odd):
     assert_same_rows(spark_rows(ingest.read_stored(spark, target, "foods")), spark_rows(stored))
 
 
+def test_a_corrected_batch_is_accepted_under_the_id_of_a_refused_one(spark, odd):
+    stored, batch, (target, quarantine, staging) = _setup(spark, odd, "foods", "food_offers")
+    with pytest.raises(ingest.RejectedBatch):
+        ingest.guarded_append(batch, "foods", target, quarantine, staging, "b4", mode="raise")
+    assert ingest.batch_folders(spark, staging) == []
+    clean = guards.admit("foods", stored, batch).where("violation IS NULL").drop("violation", "message")
+    ingest.guarded_append(clean, "foods", target, quarantine, staging, "b4", mode="raise")
+    assert ingest.read_stored(spark, target, "foods").count() == stored.count() + clean.count()
+
+
+def test_another_batch_under_a_used_id_is_refused(spark, odd):
+    _, batch, (target, quarantine, staging) = _setup(spark, odd, "students", "student_signups")
+    ingest.guarded_append(batch.where("seq % 2 = 0"), "students", target, quarantine, staging, "b5")
+    before = ingest.read_stored(spark, target, "students").count()
+    with pytest.raises(ingest.BatchIdTaken, match="b5"):
+        ingest.guarded_append(batch.where("seq % 2 = 1"), "students", target, quarantine, staging, "b5")
+    assert ingest.read_stored(spark, target, "students").count() == before
+
+
 def test_raise_mode_appends_a_clean_batch(spark, odd):
     stored, batch, (target, quarantine, staging) = _setup(spark, odd, "students", "student_signups")
     clean = guards.admit("students", stored, batch).where("violation IS NULL").drop("violation", "message")

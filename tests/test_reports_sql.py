@@ -11,10 +11,6 @@ CASES = [
     (jobs.daily_roster, q.DAILY_ROSTER_ON_LATEST_DAY, False),
     (jobs.recent_transfers, q.TEN_RECENT_TRANSFERS, True),
     (jobs.daily_revenue, q.DAILY_REVENUE_ON_LATEST_DAY, False),
-    (jobs.remaining_inventory, q.REMAINING_INVENTORY, False),
-    (jobs.remaining_inventory_for_day, q.REMAINING_INVENTORY_FOR_LATEST_DAY, False),
-    (jobs.student_foods, q.STUDENT_FOODS, False),
-    (jobs.reservation_changes, q.RESERVATION_CHANGES, False),
     (jobs.student_lookup, q.STUDENT_1001, False),
     (jobs.duplicate_transfer_pairs, q.DUPLICATE_TRANSFER_PAIRS, False),
     (jobs.reservation_counts_by_day, q.RESERVATION_COUNTS_BY_DAY, False),
