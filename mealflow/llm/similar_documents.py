@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealflow.llm.components import components
-from mealflow.llm.tables import narrow_side, written
+from mealflow.llm.tables import discard, narrow_side, written
 from mealflow.llm.wordwise import slices
 
 WORDS = 5
@@ -231,7 +231,8 @@ def similar_groups(
     # A shingle in one prefix only leads nowhere.
     shared = written(index.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token"), "shared-prefixes")
     about = narrow_side(reps.groupBy("rep").agg(F.max("n").alias("n"), F.max("copies").alias("copies")))
-    index = written(index.join(shared, "token").join(about, "rep"), "shared-index")
+    prefixes, index = index, written(index.join(shared, "token").join(about, "rep"), "shared-index")
+    discard(prefixes)
     # The others name the holder with most copies, their likeliest centre.
     centres = written(index.groupBy("token").agg(F.max(F.struct("copies", (-F.col("rep")).alias("rep"), "n")).alias("centre")), "centres")
 
@@ -277,4 +278,6 @@ def _linked(texts: DataFrame, pairs: DataFrame, frequent: Frequencies, words: in
     squares = written(pairs.select("a", "b", F.xxhash64(square).alias("square")), "squares")
     members = squares.select(F.col("square").alias("own"), F.explode(F.array("a", "b")).alias("rep")).distinct().join(found, "rep")
     linked = squares.groupBy("square").cogroup(members.groupBy("own")).applyInArrow(_compared(frequent, percent), "a BIGINT, b BIGINT")
-    return written(linked, "links")
+    links = written(linked, "links")
+    discard(found, squares)
+    return links

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow.llm import exact_dedup, packing, pii, similar_documents, toxicity
-from mealflow.llm.tables import folded, narrow_side, read, saved
+from mealflow.llm.tables import folded, narrow_side, read, saved, short_batches
 
 #: Documents with at least this probability of being toxic are rejected.
 TOXIC = 0.3
@@ -25,6 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the smallest id."""
+    short_batches(spark)
     groups = saved(exact_dedup.exact_groups(docs).where("group_size > 1"))
     key = F.sha2(folded(F.col("text")), 256)
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha")).distinct()
@@ -37,6 +38,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that shares most word shingles, the one with the smallest id."""
+    short_batches(spark)
     groups = similar_documents.similar_groups(docs)
     dropped = groups.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(narrow_side(saved(dropped)), F.col("doc_id") == F.col("dropped_id"), "left_anti")
@@ -44,6 +46,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def with_masked_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their texts replaced by its kind."""
+    short_batches(spark)
     return pii.redact(docs, pii.fit_privacy_model(docs))
 
 

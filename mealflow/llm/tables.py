@@ -10,9 +10,17 @@ from mealflow.session import ensure_checkpoint_dir, run_folder
 #: Rows up to which a narrow side of a join (ids and hashes only) is sent to every task,
 #: about 60 MB; a larger side is joined by a shuffle.
 SMALL_ROWS = 2_000_000
+#: Tables written by this process, by the frame that reads each.
+_WRITTEN: dict[int, tuple[DataFrame, str]] = {}
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 500 rows at a time, so that long ones don't fill their memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
@@ -30,7 +38,16 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _WRITTEN[id(table)] = table, path
+    return table
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove tables of ``written`` that later steps don't read."""
+    for frame in frames:
+        folder = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(id(frame))[1])
+        folder.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def narrow_side(frame: DataFrame) -> DataFrame:

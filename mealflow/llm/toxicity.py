@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 2_000
 MAX_TERMS = 4_000
 NEIGHBOURS = 9
 BLOCK = 64
@@ -151,7 +151,7 @@ class NearestExamples:
         for word, n in Counter(WORD.findall(text.lower())).items():
             if (known := self.by_word.get(word)) is None:
                 known = [t for stem in _terms(word) if (t := self.vocabulary.get(stem)) is not None]
-                if len(self.by_word) < 500_000:
+                if len(self.by_word) < 200_000:
                     self.by_word[word] = known
             for term in known:
                 counts[term] += n
