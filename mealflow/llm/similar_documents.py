@@ -12,7 +12,8 @@ looked up. This keeps large groups cheap without losing any group:
 1. documents with equal sets are one, represented by the smallest id;
 2. each representative is compared with one likely centre among those that share its
    prefix, the one with most copies;
-3. what shares a prefix shingle but is not in one group yet is compared in full.
+3. what is not in one group yet, but shares enough prefix shingles for a link to be
+   possible, is compared in full.
 
 Step 3 leaves out only pairs that are already connected. No group is gathered in a task.
 
@@ -239,10 +240,18 @@ def similar_groups(
     def fits(x, y):
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
+    def enough(shared, x, y):
+        """Whether two prefixes share as many shingles as a link needs; what lies behind them can't add more."""
+        need = F.ceil(percent * (x + y) / (100 + percent)) - F.ceil(percent * F.greatest(x, y) / 100) + 1
+        return shared >= need
+
     near = F.col("centre.n")
-    tried = index.join(centres, "token").where(fits(F.col("n"), near) & (F.col("rep") != -F.col("centre.rep"))).groupBy("rep").agg(F.max("centre").alias("centre"))
+    tried = index.join(centres, "token").where(fits(F.col("n"), near) & (F.col("rep") != -F.col("centre.rep"))).groupBy(
+        "rep", "n", "centre").agg(F.count("*").alias("met"))
+    # Some shared shingles may name another centre, so half of what a link needs will do here.
+    tried = tried.where(enough(2 * F.col("met"), F.col("n"), near)).groupBy("rep").agg(F.max("centre").alias("centre"))
     pairs = written(tried.select(F.col("rep").alias("a"), (-F.col("centre.rep")).alias("b")), "pairs")
-    first = _linked(texts, pairs, frequent, words, percent)
+    first = _linked(texts, pairs, frequent, words, percent, stars=True)
 
     # Where all holders of a shingle are in one group, nothing is left to compare.
     groups = components(first)
@@ -256,7 +265,10 @@ def similar_groups(
     others = rest.where("part != main").select("token", F.col("rep").alias("x"), F.col("n").alias("n_x"), F.col("part").alias("part_x"))
     left = others.join(rest, "token").where(
         (F.col("part") != F.col("part_x")) & fits(F.col("n"), F.col("n_x")) & ((F.col("part") == F.col("main")) | (F.col("x") > F.col("rep"))))
-    more = written(left.select(F.greatest("x", "rep").alias("a"), F.least("x", "rep").alias("b")).distinct().join(pairs.select(
+    met = left.groupBy(
+        F.greatest("x", "rep").alias("a"), F.least("x", "rep").alias("b"), F.greatest("n", "n_x").alias("more"), F.least("n", "n_x").alias("less")
+    ).agg(F.count("*").alias("met")).where(enough(F.col("met"), F.col("more"), F.col("less"))).select("a", "b")
+    more = written(met.join(pairs.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
     groups = written(components(first.unionAll(_linked(texts, more, frequent, words, percent))), "groups")
 
@@ -266,15 +278,20 @@ def similar_groups(
         F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, frequent: Frequencies, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that link."""
+def _linked(texts: DataFrame, pairs: DataFrame, frequent: Frequencies, words: int, percent: int, stars: bool = False) -> DataFrame:
+    """Those of the pairs (a, b) that link; with ``stars``, every ``a`` is in one pair."""
     wanted = narrow_side(written(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "paired"))
     found = written(texts.join(wanted, F.col("doc_id") == F.col("rep")).select("rep", "text").mapInArrow(
         _token_sets(words), "rep BIGINT, tokens BINARY"), "token-sets")
-    # Pairs meet in squares of two blocks of documents, so a set in many pairs moves once per square.
-    blocks = max(1, -(-found.count() // BLOCK_DOCS))
-
-    square = F.struct(*[F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b")])
+    if stars:
+        # Pairs meet by their ``b``, so most sets move once; a ``b`` of many pairs has several squares.
+        held = narrow_side(written(pairs.groupBy(F.col("b").alias("hub")).agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts")).where("parts > 1"), "hubs"))
+        pairs = pairs.join(held, F.col("b") == F.col("hub"), "left")
+        square = F.struct("b", F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1))))
+    else:
+        # Pairs meet in squares of two blocks of documents, so a set in many pairs moves once per square.
+        blocks = max(1, -(-found.count() // BLOCK_DOCS))
+        square = F.struct(*[F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("a", "b")])
     squares = written(pairs.select("a", "b", F.xxhash64(square).alias("square")), "squares")
     members = squares.select(F.col("square").alias("own"), F.explode(F.array("a", "b")).alias("rep")).distinct().join(found, "rep")
     linked = squares.groupBy("square").cogroup(members.groupBy("own")).applyInArrow(_compared(frequent, percent), "a BIGINT, b BIGINT")
