@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealflow.llm.components import components
@@ -259,15 +259,19 @@ def similar_groups(
         "token", "rep", "n", F.coalesce("component", "rep").alias("part")), "grouped-index")
     main = (
         index.groupBy("token", "part").agg(F.count("*").alias("held")).groupBy("token")
-        .agg(F.max(F.struct("held", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    main = written(main.select("token", F.col("main.part").alias("main")), "split-prefixes")
+        .agg(F.max(F.struct("held", "part")).alias("main"), F.count("*").alias("parts"), F.sum("held").alias("holders")).where("parts > 1"))
+    main = written(main.select("token", "holders", F.col("main.part").alias("main")), "split-prefixes")
     rest = written(index.join(main, "token"), "split-index")
-    others = rest.where("part != main").select("token", F.col("rep").alias("x"), F.col("n").alias("n_x"), F.col("part").alias("part_x"))
+    # With a document's shingles in one more order, by holders, those from the first that a pair
+    # shares on must be enough for a link; so most pairs never meet at a frequent shingle.
+    onwards = Window.partitionBy("rep").orderBy(F.desc("holders"), "token")
+    rest = written(rest.withColumn("onwards", F.row_number().over(onwards)), "ordered-index")
+    others = rest.where("part != main").select(
+        "token", F.col("rep").alias("x"), F.col("n").alias("n_x"), F.col("part").alias("part_x"), F.col("onwards").alias("onwards_x"))
     left = others.join(rest, "token").where(
-        (F.col("part") != F.col("part_x")) & fits(F.col("n"), F.col("n_x")) & ((F.col("part") == F.col("main")) | (F.col("x") > F.col("rep"))))
-    met = left.groupBy(
-        F.greatest("x", "rep").alias("a"), F.least("x", "rep").alias("b"), F.greatest("n", "n_x").alias("more"), F.least("n", "n_x").alias("less")
-    ).agg(F.count("*").alias("met")).where(enough(F.col("met"), F.col("more"), F.col("less"))).select("a", "b")
+        (F.col("part") != F.col("part_x")) & fits(F.col("n"), F.col("n_x")) & ((F.col("part") == F.col("main")) | (F.col("x") > F.col("rep")))
+        & enough(F.least("onwards", "onwards_x"), F.greatest("n", "n_x"), F.least("n", "n_x")))
+    met = left.select(F.greatest("x", "rep").alias("a"), F.least("x", "rep").alias("b")).distinct()
     more = written(met.join(pairs.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"), "pairs")
     groups = written(components(first.unionAll(_linked(texts, more, frequent, words, percent))), "groups")
