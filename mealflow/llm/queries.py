@@ -6,24 +6,19 @@ files are looked up in the folder that the environment variable TOKENIZER_DIR na
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow.llm import chunk_reuse, embedding_links, exact_dedup, licenses, packing, pii, repeated_lines, similar_documents, token_files, toxicity
 from mealflow.llm.tables import folded, read
+from mealflow.llm.wordwise import token_count, tokenizer_file
 from mealflow.session import run_folder
 
 
-def _tokenizer(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token ids, read them back and sum up each document."""
     path = run_folder(spark, "token-ids")
-    token_files.write_tokens(read(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    token_files.write_tokens(read(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_documents(spark, path).select(
         "doc_id", F.col("place").alias("start"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
@@ -37,7 +32,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    coded = chunk_reuse.encode_and_decode(read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    coded = chunk_reuse.encode_and_decode(read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -85,9 +80,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into windows of 2,048 words, copies of a text kept apart."""
+    """All documents packed into windows of 2,048 tokens, copies of a text kept apart."""
     docs = read(spark, data_dir, "documents")
-    return packing.pack_windows(docs, length=packing.word_count(F.col("text")), cluster=F.xxhash64(folded(F.col("text"))))
+    length = token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_windows(docs, length=length, cluster=F.xxhash64(folded(F.col("text"))))
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mealflow.llm import exact_dedup, packing, pii, similar_documents, toxicity
 from mealflow.llm.tables import folded, narrow_side, read, saved, short_batches
+from mealflow.llm.wordwise import token_count, tokenizer_file
 
 #: Documents with at least this probability of being toxic are rejected.
 TOXIC = 0.3
@@ -51,5 +52,7 @@ def with_masked_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def in_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents by window; lengths are counted in words."""
-    return packing.pack_windows(docs, length=packing.word_count(F.col("text")), cluster=F.xxhash64(folded(F.col("text"))))
+    """Pieces of all documents by window; lengths are counted in tokens."""
+    short_batches(spark)
+    length = token_count(F.col("text"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_windows(docs, length=length, cluster=F.xxhash64(folded(F.col("text"))))

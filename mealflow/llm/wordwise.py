@@ -15,6 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Words remembered by one Python worker; beyond it the memory starts afresh.
 MAX_WORDS = 600_000
@@ -117,6 +119,22 @@ def encoder(path: str) -> WordwiseEncoder:
     return WordwiseEncoder(path)
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_count(text: Column, tokenizer_path: str) -> Column:
+    """Number of token ids of each text; 0 for null."""
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        sizes = [np.diff(encoder(tokenizer_path).encode(rows["text"])[1]) for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))
+
+    return count(F.coalesce(text, F.lit("")))
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``size`` bytes of text each."""
     lengths = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0)).astype(np.int64)

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mealflow.llm import (
-    chunk_reuse, embedding_links, exact_dedup, frames, golomb, licenses, packing, pii,
+    chunk_reuse, embedding_links, exact_dedup, frames, golomb, licenses, packing, pii, queries,
     repeated_lines, similar_documents, stages, token_files, toxicity,
 )
 from pyspark.sql import functions as F
@@ -158,6 +158,21 @@ def test_packing_respects_room_and_conflicts(spark, rows):
         assert len([t for t in inside if t is not None]) == len({t for t in inside if t is not None})
 
 
+def test_windows_are_filled_by_tokens(spark, rows, tmp_path):
+    # A long text without spaces is one word but many tokens.
+    docs = _docs(spark, [*rows, (99, "ab1-" * 3000)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    coder = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    sizes = {}
+    for i, text in [*rows, (99, "ab1-" * 3000)]:
+        sizes[i] = sizes.get(i, 0) + len(coder.encode(text or "", add_special_tokens=False).ids)
+    for packed in (queries.packed_windows(spark, str(tmp_path)), stages.in_windows(spark, docs, str(tmp_path))):
+        got = {}
+        for r in packed.collect():
+            got[r["doc_id"]] = got.get(r["doc_id"], 0) + r["piece_length"]
+        assert got == sizes
+
+
 def test_exact_stage_keeps_one_row_of_each_text(spark, rows):
     kept = stages.without_exact_copies(spark, _docs(spark, rows), "")
     assert kept.columns == _docs(spark, []).columns
