@@ -56,7 +56,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def later_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of ten or more words that already stands in an earlier place."""
+    """Every line that already stands in an earlier place, chance matches of few words left out."""
     return repeated_lines.repeated_lines(read(spark, data_dir, "documents"))
 
 

@@ -99,6 +99,16 @@ def test_repeated_lines_keep_the_first(spark):
     assert cleaned == {1: f"head\n{line}\ntail", 2: "rest", 3: "head", 4: None, 5: ""}
 
 
+def test_short_repeated_lines_and_passages(spark):
+    # A verse of short lines, one short line in many documents, and a chance match of two.
+    verse = ["the ash is tall", "the elm is old", "", "and yew", "so green"]
+    texts = ["\n".join(verse), "\n".join(["before", *verse, "after"]), "by chance\nx", "by chance\ny"]
+    texts += [f"all rights reserved\n{i}" for i in range(5)]
+    found = repeated_lines.repeated_lines(_docs(spark, list(enumerate(texts)))).collect()
+    got = sorted((r["doc_id"], texts[r["doc_id"]][r["start"] : r["stop"]], r["first_doc_id"]) for r in found)
+    assert got == sorted([(1, line, 0) for line in verse if line] + [(i, "all rights reserved", 4) for i in range(5, 9)])
+
+
 def test_license_notices(spark):
     docs = _docs(spark, [(1, "text\nReleased under the MIT license"), (2, "the license of it"), (3, None), (4, "")])
     # The first text is short enough to be a licence as a whole, too.
