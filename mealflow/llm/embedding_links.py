@@ -1,13 +1,14 @@
 """Near-duplicate embeddings through spherical k-means cells.
 
 Vectors link when their cosine reaches a threshold. Each vector is at home in the cell of
-its nearest centroid and a guest in the cells whose border is near: the plane halfway
-between two centroids separates their cells, and linked vectors lie at most so far apart
-that one direction sees ``SPREAD`` standard deviations of their difference. A home vector
-meets its neighbours in its own cell. On 10,000 to 50,000 vectors of 64 dimensions this
-found every link that comparing all pairs finds; without guests it was 98 % or more.
-Cells are compared by blocked matrix products in double precision, so no pair below the
-threshold is ever linked.
+its nearest centroid and a guest in the later cells that may hold a vector linked to it:
+the plane halfway between two centroids separates their cells, and a vector further from
+it than the sine of the widest linked angle links with nothing beyond. So every linked
+pair meets in exactly one cell, and the link counts for both. Cells are compared by blocked
+matrix products in double precision, so the links are those that comparing all pairs finds.
+
+Vectors spread evenly over many dimensions lie near most borders. Their cells rule out few
+pairs, and the work grows with the square of their number; clustered vectors need less.
 
 Equal vectors are compared once and counted by their number. Larger cells are cut into
 parts that are compared pairwise in separate tasks. Links are not written out one by one:
@@ -34,10 +35,8 @@ THRESHOLD = 0.9
 #: Vectors that the centroids are fitted on, at most; all vectors are assigned.
 SAMPLE = 20_000
 #: Wanted vectors in a cell, largest number of cells, and vectors in one part of a cell.
-CELL, MAX_CELLS, PART = 1_000, 4_096, 4_000
+CELL, MAX_CELLS, PART = 4_000, 4_096, 8_000
 BLOCK = 1_024
-#: Width of the border in which vectors are guests of the next cell.
-SPREAD = 1.0
 
 
 def fit_centroids(vectors: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
@@ -60,7 +59,7 @@ def _unit(column: pd.Series) -> np.ndarray:
 
 def _assign(centroids: np.ndarray, threshold: float):
     between = np.linalg.norm(centroids[:, None] - centroids[None], axis=2)
-    reach = SPREAD * np.sqrt((1 - threshold**2) / centroids.shape[1])
+    reach = np.sqrt(1 - threshold**2) + 1e-9  # the rest covers rounding
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -69,7 +68,8 @@ def _assign(centroids: np.ndarray, threshold: float):
                 near = _unit(batch["vector"]) @ centroids.T
                 home = near.argmax(axis=1)
                 gap = near[np.arange(len(near)), home][:, None] - near
-                row, cell = np.nonzero(gap <= reach * between[home])
+                later = np.arange(len(centroids)) >= home[:, None]
+                row, cell = np.nonzero(later & (gap <= reach * between[home]))
                 found = batch.iloc[row].copy()
                 found["cell"], found["home"] = cell.astype(np.int32), cell == home[row]
                 yield found
@@ -97,18 +97,22 @@ def _compare(threshold: float):
         own, other = _unit(left["vector"]) if len(left) else np.zeros((0, 1)), _unit(right["vector"]) if len(right) else np.zeros((0, 1))
         at, to = np.searchsorted(ids, left["rep"]), np.searchsorted(ids, right["rep"])
         weight, links = right["copies"].to_numpy(np.int64), np.zeros(len(left), np.int64)
+        own_weight, guest, guest_links = left["copies"].to_numpy(np.int64), ~right["home"].to_numpy(bool), np.zeros(len(right), np.int64)
         for i in range(0, len(own), BLOCK):
             for j in range(0, len(other), BLOCK):
                 a, b = np.nonzero(own[i : i + BLOCK] @ other[j : j + BLOCK].T >= threshold)
                 apart = at[a + i] != to[b + j]
                 a, b = a[apart] + i, b[apart] + j
                 np.add.at(links, a, weight[b])
+                # Two vectors at home here meet twice, a guest only as the right one.
+                np.add.at(guest_links, b[guest[b]], own_weight[a[guest[b]]])
                 _hook(parent, at[a], to[b])
         while (above := parent[parent]).tolist() != parent.tolist():
             parent = above
         joined = parent != np.arange(len(ids))
         return pd.concat([
             pd.DataFrame({"rep": left["rep"].to_numpy(), "links": links, "joined": pd.array([None] * len(left), "Int64")}),
+            pd.DataFrame({"rep": right["rep"].to_numpy()[guest_links > 0], "links": guest_links[guest_links > 0], "joined": pd.array([None] * int((guest_links > 0).sum()), "Int64")}),
             pd.DataFrame({"rep": ids[joined], "links": 0, "joined": pd.array(ids[parent[joined]], "Int64")}),
         ])
 
@@ -136,13 +140,20 @@ def linked_embeddings(
     members = written(
         reps.select("rep", "copies", "vector").mapInPandas(
             _assign(centroids, threshold), "rep BIGINT, copies BIGINT, vector ARRAY<DOUBLE>, cell INT, home BOOLEAN"), "cells")
-    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    dealt = members.join(F.broadcast(parts), "cell").withColumn("own", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    left = dealt.where("home").select("*", F.lit(True).alias("left"), F.col("own").alias("i"), others.alias("j"))
-    right = dealt.select("*", F.lit(False).alias("left"), others.alias("i"), F.col("own").alias("j"))
+    parts = members.groupBy("cell").agg(
+        F.ceil(F.count_if("home") / PART).cast("int").alias("homes"), F.ceil(F.count("*") / PART).cast("int").alias("parts")).where("homes > 0")
+    dealt = members.join(F.broadcast(parts), "cell")
+
+    def own(count: str):
+        return F.pmod(F.xxhash64("rep"), count).cast("int")
+
+    def each(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    left = dealt.where("home").select("*", F.lit(True).alias("left"), own("homes").alias("i"), each("parts").alias("j"))
+    right = dealt.select("*", F.lit(False).alias("left"), each("homes").alias("i"), own("parts").alias("j"))
     found = written(
-        left.unionByName(right).select("cell", "i", "j", "rep", "copies", "vector", "left").groupBy("cell", "i", "j")
+        left.unionByName(right).select("cell", "i", "j", "rep", "copies", "vector", "home", "left").groupBy("cell", "i", "j")
         .applyInPandas(_compare(threshold), "rep BIGINT, links BIGINT, joined BIGINT"), "found-links")
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = components(found.where("joined IS NOT NULL").select("rep", "joined"))

@@ -155,6 +155,22 @@ def test_embedding_groups(spark):
     assert got == {i: (int(links[i].sum()) - 1, int(group[i])) for i in range(len(unit))} | {i: (0, i) for i in range(90, 94)}
 
 
+def test_links_across_many_cells_are_complete(spark, monkeypatch):
+    # Pairs near the threshold, in 12 of 64 dimensions, with small cells and parts of cells.
+    monkeypatch.setattr(embedding_links, "CELL", 20)
+    monkeypatch.setattr(embedding_links, "PART", 50)
+    rng = np.random.default_rng(6)
+    base, aside = rng.normal(size=(2, 400, 12))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    aside -= (aside * base).sum(axis=1)[:, None] * base
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.9, 0.93, size=(400, 1))
+    unit = np.pad(np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside]), ((0, 0), (0, 52)))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = {r["vec_id"]: r["n_links"] for r in embedding_links.linked_embeddings(frame).collect()}
+    assert got == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
+
+
 def test_packing_respects_room_and_conflicts(spark, rows):
     docs = _docs(spark, rows)
     packed = packing.pack_windows(docs, packing.word_count(F.col("text")), F.xxhash64("text"), capacity=100, per_source=3).collect()
