@@ -10,7 +10,7 @@ the labels of similar mentions agree. What it labels with confidence is added to
 spans of the patterns, which always stay.
 
 The field's weights are learned from the patterns' own findings in a bounded number of
-documents. Null texts count as empty and have no spans; repeated rows are judged apart.
+documents, chosen by a hash, so that every part of a table is represented. Null texts count as empty and have no spans; repeated rows are judged apart.
 """
 
 from __future__ import annotations
@@ -196,10 +196,13 @@ class PrivacyModel:
         return [sorted(own) for own in out]
 
 
-def fit_privacy_model(docs: DataFrame, text_col: str = "text") -> PrivacyModel:
+def fit_privacy_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> PrivacyModel:
     """Learn the field from at most ``TRAINING_DOCS`` documents with numbers or addresses."""
-    rows = docs.select(F.substring(F.col(text_col), 1, 20_000).alias("text")).where(F.col("text").rlike("@|[0-9]{4}"))
-    return PrivacyModel.fit([r["text"] for r in rows.limit(TRAINING_DOCS).collect()])
+    rows = docs.where(F.col(text_col).rlike("@|[0-9]{4}")).select(F.xxhash64(id_col, text_col).alias("rank"), F.col(text_col).alias("text"))
+    # The ranks are chosen first, so that only the texts in question reach the driver.
+    ranks = [r["rank"] for r in rows.select("rank").orderBy("rank").limit(TRAINING_DOCS).collect()]
+    chosen = rows.where(F.col("rank") <= max(ranks)).limit(TRAINING_DOCS).collect() if ranks else []
+    return PrivacyModel.fit([r["text"] for r in sorted(chosen)])
 
 
 def find_spans(docs: DataFrame, model: PrivacyModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -126,6 +126,16 @@ def test_personal_data(spark):
     assert "<email>" in pii.redact(docs, model).where("doc_id = 1").first()["text"]
 
 
+def test_privacy_model_learns_from_all_parts_of_a_table(spark, monkeypatch):
+    # Made-up addresses and card numbers; the cards stand only in the later rows, far into their texts.
+    monkeypatch.setattr(pii, "TRAINING_DOCS", 50)
+    monkeypatch.setattr(pii.PrivacyModel, "fit", staticmethod(list))
+    late = "word " * 5000 + "card 4111 1111 1111 1111"
+    docs = _docs(spark, [(i, f"mail a{i}@c.example.com" if i < 100 else f"{i}@ {late}") for i in range(200)])
+    texts = pii.fit_privacy_model(docs.coalesce(1))
+    assert len(texts) == 50 and 10 < sum(t.endswith(late) for t in texts) < 40
+
+
 def test_nearest_examples_are_exact():
     rng = random.Random(2)
     plain, marked = [f"plain{i}" for i in range(40)], [f"bad{i}word" for i in range(12)]
