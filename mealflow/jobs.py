@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow import schemas
-from mealflow.operators import approx, audits, forecast, graph, guards, reports
-from mealflow.plans import ingest, layout
+from mealflow.operators import approx, audits, forecast, graph, guards, repair, reports
+from mealflow.plans import ingest, layout, nightly
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
 from mealflow.streaming import arrivals as stream_arrivals
 from mealflow.streaming import guards as stream_guards
 from mealflow.streaming import live
+from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
 
 
@@ -349,6 +350,19 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def standing_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reservations that still stand after all transfers; returns the written rows."""
+    target = run_folder(spark, "standing_reservations") + "/reservations"
+    return layout.write_table(
+        repair.standing_reservations(_table(spark, data_dir, "reservations"), _table(spark, data_dir, "transfers")), target)
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write copies of the stored tables without repeated keys or unknown references; returns rows removed per table."""
+    tables = {name: _table(spark, data_dir, name) for name in schemas.STORED}
+    return repair.repair_tables(tables, run_folder(spark, "repair_stored_tables"))
+
+
 # -- estimates ---------------------------------------------------------------------
 
 
@@ -395,9 +409,14 @@ def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- guarded appends ---------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: str, batch_name: str, mode: str) -> DataFrame:
-    root = run_folder(spark, f"ingest_{table}")
-    ingest.create_table(_table(spark, data_dir, table), f"{root}/{table}", table)
+# Each takes ``root``, the folder of its tables. A folder that already holds them is
+# appended to in place, and a stopped job called again with it carries on. Without
+# ``root`` the job starts from a copy of the stored table in a folder of its own.
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str, batch_name: str, mode: str, root: str | None) -> DataFrame:
+    root = root or run_folder(spark, f"ingest_{table}")
+    ingest.open_table(_table(spark, data_dir, table), f"{root}/{table}", table)
     return ingest.guarded_append(
         _batch(spark, data_dir, batch_name),
         table,
@@ -409,85 +428,113 @@ def _ingest(spark: SparkSession, data_dir: str, table: str, batch_name: str, mod
     )
 
 
-def ingest_students(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
-    """Append student sign-ups to a copy of students under the uniqueness rule."""
-    return _ingest(spark, data_dir, "students", "student_signups", mode)
+def ingest_students(spark: SparkSession, data_dir: str, mode: str = "quarantine", root: str | None = None) -> DataFrame:
+    """Append student sign-ups to students under the uniqueness rule."""
+    return _ingest(spark, data_dir, "students", "student_signups", mode, root)
+
 
+def ingest_foods(spark: SparkSession, data_dir: str, mode: str = "quarantine", root: str | None = None) -> DataFrame:
+    """Append food offers to foods under both food rules."""
+    return _ingest(spark, data_dir, "foods", "food_offers", mode, root)
 
-def ingest_foods(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
-    """Append food offers to a copy of foods under both food rules."""
-    return _ingest(spark, data_dir, "foods", "food_offers", mode)
 
+def ingest_reservations(spark: SparkSession, data_dir: str, mode: str = "quarantine", root: str | None = None) -> DataFrame:
+    """Append reservation requests to reservations under both student rules."""
+    return _ingest(spark, data_dir, "reservations", "reservation_requests", mode, root)
 
-def ingest_reservations(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
-    """Append reservation requests to a copy of reservations under both student rules."""
-    return _ingest(spark, data_dir, "reservations", "reservation_requests", mode)
 
+def ingest_transfers(spark: SparkSession, data_dir: str, mode: str = "quarantine", root: str | None = None) -> DataFrame:
+    """Append transfer requests to transfers under the unique-pair rule."""
+    return _ingest(spark, data_dir, "transfers", "transfer_requests", mode, root)
 
-def ingest_transfers(spark: SparkSession, data_dir: str, mode: str = "quarantine") -> DataFrame:
-    """Append transfer requests to a copy of transfers under the unique-pair rule."""
-    return _ingest(spark, data_dir, "transfers", "transfer_requests", mode)
+
+def nightly_load(spark: SparkSession, data_dir: str, root: str | None = None, load: str = "night") -> DataFrame:
+    """Append all four incoming batches and publish the summaries of the days they changed."""
+    batches = {name: _batch(spark, data_dir, name) for name in schemas.INCOMING}
+    root = root or run_folder(spark, "nightly_load")
+    for table in schemas.STORED:
+        ingest.open_table(_table(spark, data_dir, table), f"{root}/{table}", table)
+    return nightly.nightly_load(batches, root, load)
 
 
 # -- streams -----------------------------------------------------------------------
 # Each job reads its incoming batch as a stream (new files arriving in a
 # folder; here the one given file), runs until all available input is
-# processed, and returns what the stream wrote.
+# processed, and returns what the stream wrote. ``root`` names the folder of its
+# checkpoint and results: a job called again with it carries on where it stopped.
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), name)
 
 
-def _guard_stream(spark: SparkSession, data_dir: str, table: str, batch_name: str) -> DataFrame:
-    root = run_folder(spark, f"stream_guard_{table}")
+def _guard_stream(spark: SparkSession, data_dir: str, table: str, batch_name: str, root: str | None) -> DataFrame:
+    root = root or run_folder(spark, f"stream_guard_{table}")
     target = f"{root}/{table}"
-    ingest.create_table(_table(spark, data_dir, table), target, table)
-    snapshot = ingest.read_stored(spark, target, table)
+    # The rules read the stored rows' counts from the first start's snapshot.
+    snapshot = ingest.open_table(_table(spark, data_dir, table), target, table)
     incoming = _stream(spark, data_dir, batch_name)
     run_available(stream_guards.start_guard_stream(incoming, table, snapshot, root, target, name=batch_name))
     return stream_guards.read_verdicts(spark, root, incoming.schema)
 
 
-def stream_guard_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guard_students(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Student sign-ups judged on a stream under the uniqueness rule."""
-    return _guard_stream(spark, data_dir, "students", "student_signups")
+    return _guard_stream(spark, data_dir, "students", "student_signups", root)
 
 
-def stream_guard_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guard_foods(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Food offers judged on a stream under both food rules."""
-    return _guard_stream(spark, data_dir, "foods", "food_offers")
+    return _guard_stream(spark, data_dir, "foods", "food_offers", root)
 
 
-def stream_guard_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guard_reservations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Reservation requests judged on a stream under both student rules."""
-    return _guard_stream(spark, data_dir, "reservations", "reservation_requests")
+    return _guard_stream(spark, data_dir, "reservations", "reservation_requests", root)
 
 
-def stream_guard_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_guard_transfers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Transfer requests judged on a stream under the unique-pair rule."""
-    return _guard_stream(spark, data_dir, "transfers", "transfer_requests")
+    return _guard_stream(spark, data_dir, "transfers", "transfer_requests", root)
+
+
+def stream_admission_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live verdict counts per rule while all four incoming batches stream in."""
+    root = root or run_folder(spark, "stream_admission_summary")
+    incoming = {name: _stream(spark, data_dir, name) for name in schemas.INCOMING}
+    stored = {name: _table(spark, data_dir, name) for name in schemas.STORED}
+    for query in stream_guards.start_admission_streams(incoming, stored, root):
+        run_available(query)
+    return stream_guards.read_admission_summary(spark, root)
+
+
+def stream_release_transfers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Streamed transfer requests, each released once both its reservations are known."""
+    root = root or run_folder(spark, "stream_release_transfers")
+    reservations = [_stream(spark, data_dir, name) for name in ("reservations", "reservation_requests")]
+    run_available(stream_transfers.start_release_stream(_stream(spark, data_dir, "transfer_requests"), reservations, root))
+    return stream_transfers.read_released(spark, root)
 
 
-def stream_reservation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reservation_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live reservation counts per serving day and dish from streamed requests."""
-    root = run_folder(spark, "stream_reservation_counts")
+    root = root or run_folder(spark, "stream_reservation_counts")
     derive = live.live_reservation_counts(_table(spark, data_dir, "foods"))
     run_available(live.start_live_report(_stream(spark, data_dir, "reservation_requests"), derive, root))
     return live.read_live(spark, root, live.RESERVATION_COUNTS_SCHEMA)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live revenue per serving day from streamed requests."""
-    root = run_folder(spark, "stream_daily_revenue")
+    root = root or run_folder(spark, "stream_daily_revenue")
     derive = live.live_daily_revenue(_table(spark, data_dir, "foods"))
     run_available(live.start_live_report(_stream(spark, data_dir, "reservation_requests"), derive, root))
     return live.read_live(spark, root, live.DAILY_REVENUE_SCHEMA)
 
 
-def stream_remaining_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_remaining_inventory(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live remaining inventory per offering: stored reservations plus streamed requests."""
-    root = run_folder(spark, "stream_remaining_inventory")
+    root = root or run_folder(spark, "stream_remaining_inventory")
     derive = live.live_remaining_inventory(
         _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), f"{root}/stored_counts"
     )
@@ -495,16 +542,16 @@ def stream_remaining_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_live(spark, root, live.REMAINING_SCHEMA)
 
 
-def stream_dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streamed requests with repeated reservation ids dropped."""
-    root = run_folder(spark, "stream_dedup_requests")
+    root = root or run_folder(spark, "stream_dedup_requests")
     run_available(stream_arrivals.start_dedup_stream(_stream(spark, data_dir, "reservation_requests"), root))
     return stream_arrivals.read_kept(spark, root)
 
 
-def stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Streamed requests arriving more than an hour after later-timed ones."""
-    root = run_folder(spark, "stream_late_requests")
+    root = root or run_folder(spark, "stream_late_requests")
     run_available(stream_arrivals.start_late_stream(_stream(spark, data_dir, "reservation_requests"), root, 3600))
     return stream_arrivals.read_late(spark, root)
 

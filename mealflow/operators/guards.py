@@ -294,23 +294,28 @@ def _one_quota_with_counts(stored, rows, eligible, quota: Quota):
 
 
 def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
-    fine_keys, coarse_keys = list(fine.keys), list(coarse.keys)
-    if not set(coarse_keys) < set(fine_keys):
+    if not set(coarse.keys) < set(fine.keys):
         raise ValueError("two quotas must nest: the first one's keys must include the second's")
-    contenders = eligible.where(_all_known(coarse_keys))
-    fine_known = _all_known(fine_keys)
     # One aggregation of the stored rows serves both rules: per fine key
     # (groups with a NULL fine part never match a join) and, summed, per
     # coarse key.
+    stored = None if existing is None else (
+        existing.where(_all_known(coarse.keys)).groupBy(*fine.keys).agg(F.count(F.lit(1)).alias("__stored"))
+    )
+    return _nested_quotas_with_counts(stored, rows, eligible, fine, coarse)
+
+
+def _nested_quotas_with_counts(stored, rows, eligible, fine: Quota, coarse: Quota):
+    fine_keys, coarse_keys = list(fine.keys), list(coarse.keys)
+    contenders = eligible.where(_all_known(coarse_keys))
+    fine_known = _all_known(fine_keys)
     # The counts and the accepted rows are each used several times below;
     # they are checkpointed to the shared folder so that neither table is
     # scanned again for each use (and a lost executor costs nothing).
-    if existing is None:
+    if stored is None:
         stored_fine = stored_coarse = None
     else:
-        stored_fine = _materialise(
-            existing.where(_all_known(coarse_keys)).groupBy(*fine_keys).agg(F.count(F.lit(1)).alias("__stored"))
-        )
+        stored_fine = _materialise(stored)
         stored_coarse = stored_fine.groupBy(*coarse_keys).agg(F.sum("__stored").alias("__stored"))
 
     # Rows passing the fine rule (those with a NULL fine key always pass it).
@@ -358,12 +363,11 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
     return violation, message, judged
 
 
-def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quota: Quota, counts: DataFrame) -> DataFrame:
-    """:func:`judge` under row rules and one quota, with the rows that came
-    before the batch given as counts per key (the quota's keys plus
-    ``__stored``) instead of as rows."""
+def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quotas: list[Quota], counts: DataFrame) -> DataFrame:
+    """:func:`judge` with the rows that came before the batch given as counts per
+    key (the first quota's keys plus ``__stored``) instead of as rows."""
     columns = incoming.columns
-    rows = incoming.withColumns(quota.keys)
+    rows = incoming.withColumns(quotas[0].keys)
     if row_rules:
         row_violation = F.coalesce(*[F.when(r.breaks, F.lit(r.violation)) for r in row_rules])
         row_message = F.coalesce(*[F.when(r.breaks, r.message) for r in row_rules])
@@ -371,7 +375,8 @@ def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quota: Quot
         row_violation = row_message = F.lit(None).cast("string")
     rows = rows.withColumn(_ROW_VIOLATION, row_violation).withColumn(_ROW_MESSAGE, row_message)
     eligible = rows.where(F.col(_ROW_VIOLATION).isNull())
-    violation, message, judged = _one_quota_with_counts(counts, rows, eligible, quota)
+    count_rule = _one_quota_with_counts if len(quotas) == 1 else _nested_quotas_with_counts
+    violation, message, judged = count_rule(counts, rows, eligible, *quotas)
     return judged.select(
         *columns,
         F.coalesce(F.col(_ROW_VIOLATION), violation).alias("violation"),

@@ -76,6 +76,11 @@ def read_stored(spark: SparkSession, table_path: str, table: str, excluding: str
     return conform(spark.read.parquet(*folders), schemas.STORED[table], table)
 
 
+def read_appended(spark: SparkSession, table_path: str, table: str, batch_id: str) -> DataFrame:
+    """The rows that batch ``batch_id`` added to a table written by this module."""
+    return conform(spark.read.parquet(f"{table_path}/batch={batch_id}"), schemas.STORED[table], table)
+
+
 def create_table(df: DataFrame, table_path: str, table: str) -> DataFrame:
     """Start a table at ``table_path`` from the rows of ``df`` (its first batch)."""
     rows = conform(df, schemas.STORED[table], table)
@@ -83,6 +88,13 @@ def create_table(df: DataFrame, table_path: str, table: str) -> DataFrame:
     return read_stored(df.sparkSession, table_path, table)
 
 
+def open_table(df: DataFrame, table_path: str, table: str) -> DataFrame:
+    """The table at ``table_path``, started from the rows of ``df`` if it does not exist yet."""
+    if _exists(df.sparkSession, f"{table_path}/batch={INITIAL_BATCH}/_SUCCESS"):
+        return read_stored(df.sparkSession, table_path, table)
+    return create_table(df, table_path, table)
+
+
 def guarded_append(
     batch: DataFrame,
     table: str,

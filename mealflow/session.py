@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around; the cluster may override any of them.
 RECOMMENDED_CONF = {
@@ -68,3 +68,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_root(spark)}/mealflow/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, written under the shared folder and read back.
+
+    A join with the result knows its real size and is free to split hot keys, which it
+    cannot do with an aggregate that is still tied to the partitioning that made it.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

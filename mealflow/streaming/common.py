@@ -51,6 +51,29 @@ def read_latest_epoch(spark: SparkSession, root: str, schema: T.StructType) -> D
     return df.where(F.col("epoch") == latest).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+#: Epochs of a log after which their rows are gathered into one folder.
+GATHER_EVERY = 100
+
+
+def _logged(spark: SparkSession, root: str, start: int, stop: int, schema: T.StructType) -> DataFrame:
+    folders = [f"{root}/before={start}"] * (start > 0) + [epoch_path(root, e) for e in range(start, stop)]
+    folders = [f for f in folders if exists(spark, f)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def logged_before(spark: SparkSession, root: str, epoch: int, schema: T.StructType) -> DataFrame:
+    """The rows that micro-batches before ``epoch`` wrote to their epoch folders under ``root``.
+
+    Epochs that already hold later rows (of a run that stopped) are not read.
+    Every ``GATHER_EVERY`` epochs the rows so far are gathered into one
+    folder, so that a long-running stream opens a bounded number of them.
+    """
+    start = epoch - epoch % GATHER_EVERY
+    if start and not exists(spark, f"{root}/before={start}/_SUCCESS"):
+        _logged(spark, root, start - GATHER_EVERY, start, schema).write.mode("overwrite").parquet(f"{root}/before={start}")
+    return _logged(spark, root, start, epoch, schema)
+
+
 def run_available(query) -> None:
     """Wait for a query started with ``availableNow`` and surface its failure."""
     query.awaitTermination()

@@ -3,45 +3,40 @@
 The stream must arrive in ascending ``seq``, cut into micro-batches in any
 way. Stored rows enter as counts per key, computed once from a snapshot of the
 stored table when the stream first starts, so later appends to the table are
-not counted twice.
+not counted twice. Every micro-batch is judged by the batch rule, starting from
+the counts of its own keys, so a key with a large share of the rows is treated
+as in a batch: no task receives all of its rows.
 
 Tables with one quota (students, transfers, foods after the inventory rule)
 need no verdict history: a row is accepted exactly when the stored rows of its
 key, the key's earlier eligible rows and its rank in its micro-batch stay
-within the cap. A streaming aggregation (JVM side) keeps the per-key row
-count; each micro-batch gets its rows together with their keys' updated
-counts and runs the batch rule (:func:`start_counted_stream`).
-
-Reservations have two nested quotas, where earlier verdicts matter. Rows
-failing a row rule, rows whose rule key holds a NULL, and rows of keys whose
-stored rows already fill the cap are judged without state. The others are
-grouped by student and judged in ``seq`` order by a stateful function that
-keeps, per student, how many rows it accepted and the times of those rows: at
-most the coarse cap of them, kept without expiry because the rules never
-expire (:func:`judge_stream`).
-
-Each micro-batch writes its verdicts to ``verdicts/epoch=<id>`` and then
-appends the accepted rows, read back from there, to the stored table's
-``batch=stream-<name>-<id>`` folder; both replace their own folder on a
-replay, so every verdict and every accepted row is written exactly once.
+within the cap. A streaming aggregation keeps the per-key row count
+(:func:`start_counted_stream`).
+
+Reservations have two nested quotas, where earlier verdicts matter. The keys of
+accepted rows, at most the total cap of them per student, are logged per
+micro-batch; the next ones read the log for their own students
+(:func:`start_nested_stream`).
+
+Each micro-batch writes its verdicts to ``verdicts/epoch=<id>``, how many rows
+got which verdict to ``tallies/epoch=<id>``, and then appends the accepted rows,
+read back from there, to the stored table's ``batch=stream-<name>-<id>`` folder.
+All replace their own folder on a replay, so every verdict and every accepted
+row is written and counted exactly once.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mealflow import schemas
 from mealflow.operators.guards import judge_with_counts, table_rules
-from mealflow.streaming.common import epoch_path, frozen, read_epochs
+from mealflow.streaming.common import epoch_path, frozen, logged_before, read_epochs
 
-_PAYLOAD = "__row"
+TALLY_SCHEMA = T.StructType([T.StructField("verdict", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
 def _known(names) -> F.Column:
@@ -51,126 +46,63 @@ def _known(names) -> F.Column:
     return cond
 
 
-def _fine_key(values) -> str | None:
-    if any(v is None or v != v for v in values):
-        return None
-    return json.dumps([str(v) for v in values])
-
-
-def _numbers(column) -> np.ndarray:
-    # Stored counts arrive as floats with NaN where the key had no stored row.
-    return np.nan_to_num(column.to_numpy(dtype="float64", na_value=np.nan), nan=0.0)
-
-
-def _in_order(fine_names, fine_cap, fine_violation, coarse_cap, coarse_violation):
-    def judge(key, batches, state):
-        if state.exists:
-            accepted, fine_json = state.get
-            fine_counts = dict(json.loads(fine_json))
-        else:
-            accepted, fine_counts = 0, {}
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        seq = rows["seq"].to_numpy()
-        order = np.argsort(seq, kind="stable")
-        stored_coarse = _numbers(rows["__stored_coarse"])
-        if fine_names:
-            stored_fine = _numbers(rows["__stored_fine"])
-            fine_values = [rows[n].to_numpy(dtype=object) for n in fine_names]
-        verdicts = []
-        for i in order:
-            fkey = _fine_key([v[i] for v in fine_values]) if fine_names else None
-            if fkey is not None and stored_fine[i] + fine_counts.get(fkey, 0) >= fine_cap:
-                verdicts.append(fine_violation)
-            elif stored_coarse[i] + accepted >= coarse_cap:
-                verdicts.append(coarse_violation)
-            else:
-                verdicts.append(None)
-                accepted += 1
-                if fkey is not None:
-                    fine_counts[fkey] = fine_counts.get(fkey, 0) + 1
-        state.update((int(accepted), json.dumps(sorted(fine_counts.items()))))
-        yield pd.DataFrame(
-            {"seq": seq[order], _PAYLOAD: rows[_PAYLOAD].to_numpy()[order], "__violation": verdicts}
+def _store(verdicts: DataFrame, table: str, root: str, epoch: int, target_path: str | None, name: str) -> DataFrame:
+    """Write a micro-batch's verdicts, their tally and its accepted rows; returns the verdicts as written."""
+    out = epoch_path(f"{root}/verdicts", epoch)
+    verdicts.write.mode("overwrite").parquet(out)
+    written = verdicts.sparkSession.read.schema(verdicts.schema).parquet(out)
+    written.groupBy(F.coalesce("violation", F.lit("accepted")).alias("verdict")).agg(
+        F.count(F.lit(1)).alias("row_count")
+    ).write.mode("overwrite").parquet(epoch_path(f"{root}/tallies", epoch))
+    if target_path is not None:
+        stored_columns = [f.name for f in schemas.STORED[table].fields]
+        written.where(F.col("violation").isNull()).select(*stored_columns).write.mode("overwrite").parquet(
+            f"{target_path}/batch=stream-{name}-{epoch}"
         )
-
-    return judge
+    return written
 
 
-def judge_stream(incoming: DataFrame, table: str, existing: DataFrame, snapshot_path: str) -> DataFrame:
-    """Verdicts, as a stream, on streaming ``incoming`` rows for stored ``table``.
+def start_nested_stream(
+    incoming: DataFrame,
+    table: str,
+    existing: DataFrame,
+    root: str,
+    target_path: str | None = None,
+    name: str = "stream",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start judging ``incoming`` for a table with two nested quotas.
 
-    ``existing`` is the stored table; its per-key counts are frozen under
-    ``snapshot_path`` on the first call.
+    What earlier rows used up is kept as a table of the accepted rows' keys,
+    logged under ``<root>/accepted``. A micro-batch counts the stored and logged
+    rows of its own students only.
     """
     row_rules, quotas = table_rules(table)
-    columns = incoming.columns
-    keys = {}
-    for q in quotas:
-        keys.update(q.keys)
-    coarse = quotas[-1]
-    fine = quotas[0] if len(quotas) == 2 else None
-    coarse_keys = list(coarse.keys)
-    fine_keys = list(fine.keys) if fine else []
-    fine_only = [k for k in fine_keys if k not in coarse_keys]
-
-    if row_rules:
-        row_violation = F.coalesce(*[F.when(r.breaks, F.lit(r.violation)) for r in row_rules])
-    else:
-        row_violation = F.lit(None).cast("string")
-    rows = incoming.withColumns(keys).withColumn("__row_violation", row_violation)
-    stateful = _known(coarse_keys) & F.col("__row_violation").isNull()
-
-    stored = existing.withColumns(keys)
-    coarse_counts = frozen(
-        stored.where(_known(coarse_keys)).groupBy(*coarse_keys).agg(F.count(F.lit(1)).alias("__stored_coarse")),
-        f"{snapshot_path}/coarse",
+    fine, coarse = quotas
+    keys, coarse_keys = list(fine.keys), list(coarse.keys)
+    spark = incoming.sparkSession
+    stored = frozen(
+        existing.withColumns(fine.keys).where(_known(coarse_keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__stored")),
+        f"{root}/snapshot/counts",
     )
-    keyed = rows.where(stateful).join(coarse_counts, coarse_keys, "left")
-    if fine:
-        fine_counts = frozen(
-            stored.where(_known(fine_keys)).groupBy(*fine_keys).agg(F.count(F.lit(1)).alias("__stored_fine")),
-            f"{snapshot_path}/fine",
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        own_keys = batch.withColumns(coarse.keys).where(_known(coarse_keys)).select(*coarse_keys).distinct()
+        counts = (
+            stored.unionByName(logged_before(spark, f"{root}/accepted", epoch, stored.schema))
+            .join(own_keys, coarse_keys, "left_semi")
+            .groupBy(*keys)
+            .agg(F.sum("__stored").alias("__stored"))
         )
-        keyed = keyed.join(fine_counts, fine_keys, "left")
-    # A key whose stored rows already reach the coarse cap can accept nothing,
-    # ever: its rows are judged from the stored counts alone and skip the
-    # state (this also keeps the busiest keys, such as a shared account, out
-    # of the stateful step).
-    full = F.coalesce(F.col("__stored_coarse"), F.lit(0)) >= coarse.cap
-    if fine:
-        fine_full = _known(fine_keys) & (F.coalesce(F.col("__stored_fine"), F.lit(0)) >= fine.cap)
-        full_violation = F.when(fine_full, F.lit(fine.violation)).otherwise(F.lit(coarse.violation))
-    else:
-        full_violation = F.lit(coarse.violation)
-    already_full = keyed.where(full).select(*columns, full_violation.alias("__violation"))
-    keyed = keyed.where(~full).withColumn(_PAYLOAD, F.to_json(F.struct(*columns)))
-    carried = [*coarse_keys, *fine_only, "seq", _PAYLOAD, "__stored_coarse"] + (["__stored_fine"] if fine else [])
-    judged = (
-        keyed.select(*carried)
-        .groupBy(*coarse_keys)
-        .applyInPandasWithState(
-            _in_order(
-                fine_only,
-                fine.cap if fine else 0,
-                fine.violation if fine else None,
-                coarse.cap,
-                coarse.violation,
-            ),
-            outputStructType=f"seq long, {_PAYLOAD} string, __violation string",
-            stateStructType="accepted long, fine string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        written = _store(judge_with_counts(batch, row_rules, quotas, counts), table, root, epoch, target_path, name)
+        accepted = written.where(F.col("violation").isNull()).withColumns(fine.keys).where(_known(coarse_keys))
+        accepted.select(*keys, F.lit(1).cast("long").alias("__stored")).write.mode("overwrite").parquet(
+            epoch_path(f"{root}/accepted", epoch)
         )
-        .select(F.from_json(_PAYLOAD, incoming.schema).alias("r"), "__violation")
-        .select("r.*", "__violation")
-    )
-    unkeyed = rows.where(~stateful).select(*columns, F.col("__row_violation").alias("__violation"))
-    verdicts = judged.unionByName(already_full).unionByName(unkeyed)
-    message = F.lit(None).cast("string")
-    for rule in [*row_rules, *quotas]:
-        message = F.when(F.col("__violation") == F.lit(rule.violation), rule.message).otherwise(message)
-    return verdicts.select(*columns, F.col("__violation").alias("violation"), message.alias("message"))
+
+    writer = incoming.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def start_counted_stream(
@@ -198,7 +130,6 @@ def start_counted_stream(
     quota = quotas[0]
     keys = list(quota.keys)
     columns = incoming.columns
-    spark = incoming.sparkSession
     stored = frozen(
         existing.withColumns(quota.keys).where(_known(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__stored")),
         f"{root}/snapshot/counts",
@@ -218,7 +149,6 @@ def start_counted_stream(
     )
     raw = rows.select(F.lit(False).alias("__is_total"), key, F.lit(None).cast("long").alias("__total"),
                       F.struct(*columns).alias("__r"))
-    stored_columns = [f.name for f in schemas.STORED[table].fields]
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -235,15 +165,11 @@ def start_counted_stream(
             .join(in_batch, keys)
             .select(*keys, (F.col("__total") - F.col("__n")).alias("__stored"))
         )
-        counts = stored.unionByName(earlier).groupBy(*keys).agg(F.sum("__stored").alias("__stored"))
-        out = epoch_path(f"{root}/verdicts", epoch)
-        judge_with_counts(batch_rows, row_rules, quota, counts).write.mode("overwrite").parquet(out)
+        counts = (
+            stored.join(in_batch, keys, "left_semi").unionByName(earlier).groupBy(*keys).agg(F.sum("__stored").alias("__stored"))
+        )
+        _store(judge_with_counts(batch_rows, row_rules, quotas, counts), table, root, epoch, target_path, name)
         batch.unpersist()
-        if target_path is not None:
-            written = spark.read.parquet(out)
-            written.where(F.col("violation").isNull()).select(*stored_columns).write.mode("overwrite").parquet(
-                f"{target_path}/batch=stream-{name}-{epoch}"
-            )
 
     writer = (
         totals.unionByName(raw)
@@ -266,32 +192,43 @@ def start_guard_stream(
 ) -> StreamingQuery:
     """Start judging ``incoming`` under the rules of ``table``.
 
-    Tables with one quota use :func:`start_counted_stream`; tables with two
-    nested quotas keep per-key state in Python. Verdicts go to ``<root>/verdicts``; accepted rows are appended to the
+    Verdicts go to ``<root>/verdicts``; accepted rows are appended to the
     table folder ``target_path`` (see :mod:`mealflow.plans.ingest`) when given.
     The checkpoint lives in ``<root>/checkpoint``; restarting with the same
     ``root`` resumes where the stream stopped.
     """
-    if len(table_rules(table)[1]) == 1:
-        return start_counted_stream(incoming, table, existing, root, target_path, name, available_now)
-    verdicts = judge_stream(incoming, table, existing, f"{root}/snapshot")
-    stored_columns = [f.name for f in schemas.STORED[table].fields]
-    spark = incoming.sparkSession
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        out = epoch_path(f"{root}/verdicts", epoch)
-        batch.write.mode("overwrite").parquet(out)
-        if target_path is not None:
-            written = spark.read.parquet(out)
-            written.where(F.col("violation").isNull()).select(*stored_columns).write.mode("overwrite").parquet(
-                f"{target_path}/batch=stream-{name}-{epoch}"
-            )
-
-    writer = verdicts.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    start = start_counted_stream if len(table_rules(table)[1]) == 1 else start_nested_stream
+    return start(incoming, table, existing, root, target_path, name, available_now)
 
 
 def read_verdicts(spark, root: str, incoming_schema) -> DataFrame:
     """Every verdict written so far by a guard stream with this ``root``."""
     return read_epochs(spark, f"{root}/verdicts", schemas.verdict_schema(incoming_schema))
+
+
+def start_admission_streams(
+    incoming: dict[str, DataFrame], stored: dict[str, DataFrame], root: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Judge several incoming batches (by name) at once, each on a stream of its own under ``<root>/<batch>``."""
+    return [
+        start_guard_stream(rows, schemas.TARGET_OF[name], stored[schemas.TARGET_OF[name]], f"{root}/{name}", available_now=available_now)
+        for name, rows in incoming.items()
+    ]
+
+
+def read_admission_summary(spark, root: str) -> DataFrame:
+    """Rows so far per incoming batch and verdict, 0 where there is none yet.
+
+    Reads the tallies of :func:`start_admission_streams`, a few rows per
+    micro-batch. A replayed micro-batch replaces its tally, so nothing counts twice.
+    """
+    every, counted = [], None
+    for name, table in schemas.TARGET_OF.items():
+        row_rules, quotas = table_rules(table)
+        every += [(name, verdict) for verdict in ["accepted", *[rule.violation for rule in [*row_rules, *quotas]]]]
+        tally = read_epochs(spark, f"{root}/{name}/tallies", TALLY_SCHEMA).withColumn("batch", F.lit(name))
+        counted = tally if counted is None else counted.unionByName(tally)
+    totals = counted.groupBy("batch", "verdict").agg(F.sum("row_count").alias("row_count"))
+    return spark.createDataFrame(every, "batch string, verdict string").join(totals, ["batch", "verdict"], "left").select(
+        "batch", "verdict", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+    )
