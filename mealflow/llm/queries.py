@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealflow.llm import chunk_reuse, embedding_links, exact_dedup, licenses, packing, pii, repeated_lines, similar_documents, token_files, toxicity
+from mealflow.llm import (
+    archives, chunk_reuse, embedding_links, exact_dedup, licenses, packing, phrases, pii, repeated_lines, similar_documents, token_files,
+    toxicity,
+)
 from mealflow.llm.tables import folded, read
 from mealflow.llm.wordwise import token_count, tokenizer_file
 from mealflow.session import run_folder
@@ -94,3 +97,15 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return similar_documents.similar_groups(read(spark, data_dir, "documents"))
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return phrases.telling_phrases(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and sum up each record."""
+    path = run_folder(spark, "archives")
+    archives.write_archives(read(spark, data_dir, "pages"), path)
+    return archives.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
