@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealflow.llm.components import components
-from mealflow.llm.tables import discard, narrow_side, written
+from mealflow.llm.tables import discard, narrow_side, tidy, written
 from mealflow.llm.wordwise import slices
 
 WORDS = 5
@@ -215,7 +215,7 @@ def similar_groups(
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id of its group."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    seen = written(texts.mapInArrow(_sets(words), SETS), "shingle-sets")
+    seen = written(texts.mapInArrow(tidy(_sets(words)), SETS), "shingle-sets")
     sets = seen.where("row IS NULL")
     counted = seen.where("row IS NOT NULL").groupBy("digest").agg(F.sum("n").alias("n"))
     top = counted.orderBy(F.desc("n"), "digest").limit(FREQUENT).toPandas()
@@ -228,7 +228,7 @@ def similar_groups(
     # Copies are left out by their ids, so that texts are not moved.
     extra = sets.where("n > 0").join(reps.select("rep"), F.col("doc_id") == F.col("rep"), "left_anti").select(F.col("doc_id").alias("extra")).distinct()
     chosen = texts.where("doc_id IS NOT NULL").join(narrow_side(written(extra, "copies")), F.col("doc_id") == F.col("extra"), "left_anti")
-    index = written(chosen.mapInArrow(_prefixes(frequent, words, percent), "rep BIGINT, token BIGINT"), "prefixes")
+    index = written(chosen.mapInArrow(tidy(_prefixes(frequent, words, percent)), "rep BIGINT, token BIGINT"), "prefixes")
     # A shingle in one prefix only leads nowhere.
     shared = written(index.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token"), "shared-prefixes")
     about = narrow_side(reps.groupBy("rep").agg(F.max("n").alias("n"), F.max("copies").alias("copies")))
@@ -286,7 +286,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, frequent: Frequencies, words: in
     """Those of the pairs (a, b) that link; with ``stars``, every ``a`` is in one pair."""
     wanted = narrow_side(written(pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct(), "paired"))
     found = written(texts.join(wanted, F.col("doc_id") == F.col("rep")).select("rep", "text").mapInArrow(
-        _token_sets(words), "rep BIGINT, tokens BINARY"), "token-sets")
+        tidy(_token_sets(words)), "rep BIGINT, tokens BINARY"), "token-sets")
     if stars:
         # Pairs meet by their ``b``, so most sets move once; a ``b`` of many pairs has several squares.
         held = narrow_side(written(pairs.groupBy(F.col("b").alias("hub")).agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("parts")).where("parts > 1"), "hubs"))

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealflow.llm.tables import tidy
+
 MAX_EXAMPLES = 2_000
 MAX_TERMS = 4_000
 NEIGHBOURS = 9
@@ -185,14 +187,16 @@ def score_toxicity(docs: DataFrame, examples: NearestExamples, id_col: str = "do
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([s for s, _ in found], pa.float64()), pa.array(near, kind)], ["doc_id", "score", "evidence"])
 
-    return texts.mapInArrow(run, SCORES)
+    return texts.mapInArrow(tidy(run), SCORES)
 
 
 def where_not_toxic(docs: DataFrame, examples: NearestExamples, limit: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose texts score below ``limit``."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([examples.score(text)[0] for text in texts], dtype="float64")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([examples.score(text)[0] for text in texts], dtype="float64")
+
+    score = F.pandas_udf(tidy(scores), "double")
 
     return docs.where(score(F.coalesce(F.col(text_col), F.lit(""))) < limit)
