@@ -5,9 +5,10 @@ first part and r of the rest, a cut scores 1,000,000 * a * a / (l * r), rounded
 the lowest-scoring cut counts. A phrase goes if a longer one with at least half of its
 occurrences contains it. The best ones of each language are returned.
 
-The search grows phrases best first. One pass counts words and pairs. Whatever a pair grows
-into can't occur more often than the pair itself, nor score more than 1,000,000 times the
-pair's share of its first word. So a further pass counts only the longer phrases that
+The search grows phrases best first. A first pass counts pairs by a 64-bit code, which is
+never too low, and a second one counts words and those pairs that may be frequent. Whatever a
+pair grows into can't occur more often than the pair itself, nor score more than 1,000,000 times the
+pair's share of its first word. So the next pass counts only the longer phrases that
 start with a pair whose bound reaches a threshold, and those that could displace a pair
 above it. Everything above the threshold is then final. Where that is too little to fill a
 language's list, ties included, its threshold falls and another pass follows.
@@ -34,14 +35,16 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealflow.llm.tables import discard, written
+from mealflow.llm.tables import discard, tidy, written
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 UNKNOWN = "und"
 #: What follows each text: a piece end, and the space before it.
 LAST = pa.scalar("\n", pa.large_string()), pa.scalar(" ", pa.large_string())
 #: Bytes of text that a task counts at once, unless one text is longer.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 4 << 20
+#: Rows that a task hands to Spark at once.
+ROWS = 100_000
 #: One row per phrase, with its first word, middle and last; ``size`` 0 stands for all words together.
 COUNTS = "lang STRING, size INT, first STRING, middle STRING, last STRING, n BIGINT"
 
@@ -70,80 +73,114 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
             held, size = [], 0
 
 
-def _rows(lang: str, size: int, words: pa.Array, places: list, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(lang: str, size: int, words: pa.Array, places: list, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counted phrases as rows; ``places`` holds the numbers of first, middle and last words, or None."""
-    n = len(counts)
-    columns = [pa.nulls(n, pa.string()) if p is None else words.take(pa.array(p)).cast(pa.string()) for p in places]
-    return pa.RecordBatch.from_arrays(
-        [pa.repeat(lang, n), pa.repeat(pa.scalar(size, pa.int32()), n), *columns, pa.array(counts, pa.int64())],
-        ["lang", "size", "first", "middle", "last", "n"])
+    for at in range(0, len(counts), ROWS):
+        n = len(counts[at : at + ROWS])
+        columns = [pa.nulls(n, pa.string()) if p is None else words.take(pa.array(p[at : at + ROWS])).cast(pa.string()) for p in places]
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, n), pa.repeat(pa.scalar(size, pa.int32()), n), *columns, pa.array(counts[at : at + ROWS], pa.int64())],
+            ["lang", "size", "first", "middle", "last", "n"])
 
 
-def _words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words, numbers in _by_language(batches):
-        used = numbers[numbers >= 0]
-        yield _rows(lang, 0, words, [None, None, None], np.array([len(used)]))
-        single, counts = np.unique(used, return_counts=True)
-        yield _rows(lang, 1, words, [single, None, None], counts)
-        whole = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
-        pairs, counts = np.unique(numbers[:-1][whole] * len(words) + numbers[1:][whole], return_counts=True)
-        yield _rows(lang, 2, words, [pairs // len(words), None, pairs % len(words)], counts)
+def _hashes(words: pa.Array) -> np.ndarray:
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
 
-def _bits(lang: str, first: np.ndarray, last: np.ndarray, map_bits: int) -> np.ndarray:
-    """Places of pairs in maps of ``2 ** map_bits`` bits, from the hashes of their words."""
+def _codes(lang: str, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Codes of a language's pairs from the hashes of their words; two pairs may share one."""
     own = hash_array(np.array([lang], object), categorize=False)[0]
     with np.errstate(over="ignore"):
-        mixed = (first * np.uint64(0x9E3779B97F4A7C15) + last) ^ own
-        return (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - map_bits)
+        return ((first * np.uint64(0x9E3779B97F4A7C15) + last) ^ own) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+def _pair_maps(coded: DataFrame, flags: list[str], map_bits: int) -> np.ndarray:
+    """One bit map per flag, addressed by the first ``map_bits`` bits of ``code``.
+
+    At most one row per 64 bits reaches the driver, whatever the number of pairs.
+    """
+    place = F.shiftrightunsigned("code", 64 - map_bits)
+    bit = F.expr("shiftleft(1L, CAST(place & 63 AS INT))")
+    cells = coded.withColumn("place", place).groupBy(F.shiftright("place", 6).alias("cell")).agg(
+        *[F.bit_or(F.when(F.col(f), bit).otherwise(F.lit(0).cast("long"))).alias(f) for f in flags])
+    found = cells.toArrow()
+    maps = np.zeros((len(flags), 1 << (map_bits - 6)), np.uint64)
+    for row, flag in zip(maps, flags, strict=True):
+        row[found["cell"].to_numpy()] = found[flag].to_numpy().view(np.uint64)
+    return maps
+
+
+def _marked(maps: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+    """Per map, whether the bit of each code is set."""
+    places = codes >> np.uint64(64 - (maps.shape[1] * 64).bit_length() + 1)
+    cells, shifts = (places >> np.uint64(6)).astype(np.int64), places & np.uint64(63)
+    return [(own[cells] >> shifts & np.uint64(1)).astype(bool) for own in maps]
+
 
+def _pair_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each code occurs."""
+    for lang, words, numbers in _by_language(batches):
+        hashes = _hashes(words)[numbers]
+        whole = (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+        codes, counts = np.unique(_codes(lang, hashes[:-1], hashes[1:])[whole], return_counts=True)
+        for at in range(0, len(codes), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(codes[at : at + ROWS].view(np.int64)), pa.array(counts[at : at + ROWS])], ["code", "n"])
+
+
+def _words_and_pairs(texts: DataFrame, min_count: int, map_bits: int) -> DataFrame:
+    """Exact counts of all words and of the pairs that occur at least ``min_count`` times."""
+    codes = texts.mapInArrow(tidy(_pair_codes), "code BIGINT, n BIGINT").groupBy("code").agg(F.sum("n").alias("n"))
+    frequent = codes.where(F.col("n") >= min_count).withColumn("frequent", F.lit(True))
+    maps = texts.sparkSession.sparkContext.broadcast(_pair_maps(frequent, ["frequent"], map_bits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, numbers in _by_language(batches):
+            used = numbers[numbers >= 0]
+            yield from _rows(lang, 0, words, [None, None, None], np.array([len(used)]))
+            single, counts = np.unique(used, return_counts=True)
+            yield from _rows(lang, 1, words, [single, None, None], counts)
+            hashes = _hashes(words)[numbers]
+            found = _marked(maps.value, _codes(lang, hashes[:-1], hashes[1:]))[0] & (numbers[:-1] >= 0) & (numbers[1:] >= 0)
+            pairs, counts = np.unique(numbers[:-1][found] * len(words) + numbers[1:][found], return_counts=True)
+            yield from _rows(lang, 2, words, [pairs // len(words), None, pairs % len(words)], counts)
 
-def _pair_maps(pairs: DataFrame, flags: list[str], map_bits: int) -> np.ndarray:
-    """One bit map per flag over all ``pairs``; at most a row per 64 bits reaches the driver."""
+    counts = texts.mapInArrow(tidy(count), COUNTS).groupBy("lang", "size", "first", "last").agg(F.sum("n").alias("n"))
+    return counts.where(f"size = 0 OR n >= {min_count}")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _coded(pairs: DataFrame, flags: list[str]) -> DataFrame:
+    """The codes of counted pairs, with their flags."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, last = _hashes(batch["first"]), _hashes(batch["last"])
-            bits = np.zeros(len(batch), np.uint64)
+            codes = np.zeros(len(batch), np.uint64)
             langs = batch["lang"].to_numpy(zero_copy_only=False)
             for lang in set(langs):
                 own = langs == lang
-                bits[own] = _bits(lang, first[own], last[own], map_bits)
-            mask = (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((bits >> np.uint64(6)).astype(np.int32)), *[pa.array(np.where(batch[f].to_numpy(zero_copy_only=False), mask, 0)) for f in flags]],
-                ["cell", *flags])
-
-    cells = pairs.select("lang", "first", "last", *flags).mapInArrow(place, ", ".join(["cell INT", *[f"{f} BIGINT" for f in flags]]))
-    found = cells.groupBy("cell").agg(*[F.bit_or(f).alias(f) for f in flags]).toArrow()
-    maps = np.zeros((len(flags), 1 << (map_bits - 6)), np.uint64)
-    for row, flag in zip(maps, flags, strict=True):
-        row[found["cell"].to_numpy()] = found[flag].to_numpy().view(np.uint64)
-    return maps
+                codes[own] = _codes(lang, first[own], last[own])
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), *[batch[f] for f in flags]], ["code", *flags])
+
+    return pairs.select("lang", "first", "last", *flags).mapInArrow(code, ", ".join(["code BIGINT", *[f"{f} BOOLEAN" for f in flags]]))
 
 
 def _longer_phrases(docs: DataFrame, pairs: DataFrame, map_bits: int) -> DataFrame:
     """Exact counts of three-word phrases that start with a ``growing`` pair or contain a ``listed`` one."""
-    maps = docs.sparkSession.sparkContext.broadcast(_pair_maps(pairs, ["frequent", "growing", "listed"], map_bits))
+    flags = ["frequent", "growing", "listed"]
+    maps = docs.sparkSession.sparkContext.broadcast(_pair_maps(_coded(pairs, flags), flags, map_bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, numbers in _by_language(batches):
             hashes = _hashes(words)[numbers]
-            bits = _bits(lang, hashes[:-1], hashes[1:], map_bits)
-            cells, shifts = (bits >> np.uint64(6)).astype(np.int64), bits & np.uint64(63)
-            frequent, growing, listed = [(own[cells] >> shifts & np.uint64(1)).astype(bool) for own in maps.value]
+            frequent, growing, listed = _marked(maps.value, _codes(lang, hashes[:-1], hashes[1:]))
             frequent &= (numbers[:-1] >= 0) & (numbers[1:] >= 0)
             at = np.flatnonzero(frequent[:-1] & frequent[1:] & (growing[:-1] | listed[1:]))
             heads, own = np.unique(numbers[at] * len(words) + numbers[at + 1], return_inverse=True)
             codes, counts = np.unique(own * len(words) + numbers[at + 2], return_counts=True)
             head = heads[codes // len(words)] if len(codes) else codes
-            yield _rows(lang, 3, words, [head // len(words), head % len(words), codes % len(words)], counts)
+            yield from _rows(lang, 3, words, [head // len(words), head % len(words), codes % len(words)], counts)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "first", "middle", "last").agg(F.sum("n").alias("a"))
+    return docs.mapInArrow(tidy(count), COUNTS).groupBy("lang", "first", "middle", "last").agg(F.sum("n").alias("a"))
 
 
 def _score(a: str, l: str, r: str) -> Column:
@@ -169,9 +206,7 @@ def telling_phrases(
     """
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = written(
-        texts.mapInArrow(_words_and_pairs, COUNTS).groupBy("lang", "size", "first", "last").agg(F.sum("n").alias("n"))
-        .where(f"size = 0 OR n >= {min_count}"), "phrase-counts")
+    counts = written(_words_and_pairs(texts, min_count, map_bits), "phrase-counts")
     words = counts.where("size = 1").select("lang", "first", "n")
     pairs = written(
         counts.where("size = 2").withColumnRenamed("n", "a")
