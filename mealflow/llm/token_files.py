@@ -85,7 +85,7 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     totals = sorted((r["part"], r["n"]) for r in stored.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())
     ends = np.cumsum([n for _, n in totals]).tolist()
     before = spark.createDataFrame([(p, e - n) for (p, n), e in zip(totals, ends, strict=True)], "part INT, earlier BIGINT")
-    return stored.join(before, "part").withColumn("before", F.col("earlier") + F.col("earlier_ids"))
+    return stored.join(F.broadcast(before), "part").withColumn("before", F.col("earlier") + F.col("earlier_ids"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
