@@ -16,14 +16,18 @@ documents, chosen by a hash, so that every part of a table is represented. Null
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealflow.llm.tables import tidy
+
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -31,8 +35,17 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_FIND = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
-_MENTION = re.compile(r"[^\s@]+@[^\s@]+|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+# The same findings in one pass over a text of any length: a number is tried from its first
+# digit only, and an address from its ``@``, as every other start would end in the same place.
+_FIND = {
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
+    "phone": re.compile(PATTERNS["phone"]),
+}
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
+_NUMBER = re.compile(r"\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+_AFTER_AT = re.compile(r"[^\s@]+")
 _WORD_BEFORE = re.compile(r"([^\W\d_]+)\W*$")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 #: Words that tell what the number or address after them is.
@@ -50,21 +63,48 @@ def _luhn(digits: str) -> bool:
 
 
 def _holds(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(part) <= 3 and int(part) <= 255 for part in (p.lstrip("0") or "0" for p in found.split(".")))
     digits = _NOT_DIGIT.sub("", found)
     return 10 <= len(digits) <= 15 if kind == "phone" else 14 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _around_at(text: str, before: Callable[[str], int], after: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Spans around each ``@``: as many characters as ``before`` counts at its left, and a match of ``after``."""
+    at, sign = 0, text.find("@")
+    while sign >= 0:
+        size = before(text[at:sign])
+        found = after.match(text, sign + 1) if size else None
+        if found:
+            yield sign - size, found.end()
+        at = found.end() if found else sign + 1
+        sign = text.find("@", at)
+
+
+def _local_part(head: str) -> int:
+    return len(head) - len(head.rstrip(_LOCAL_PART))
+
+
+def _last_word(head: str) -> int:
+    return len(head.rsplit(None, 1)[-1]) if head and not head[-1].isspace() else 0
+
+
+def _places(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that may be personal data, in order: tokens with an ``@``, and number groups between them."""
+    at = 0
+    for start, stop in [*_around_at(text, _last_word, _AFTER_AT), (len(text), len(text))]:
+        yield from (m.span() for m in _NUMBER.finditer(text, at, start))
+        if start < stop:
+            yield start, stop
+        at = stop
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, stop) of each pattern's findings, in order."""
-    spans = []
-    for number, kind in enumerate(KINDS):
-        if (number == 0 and "@" not in text) or (number == 3 and "+" not in text):
-            continue
-        spans += [(m.start(), number, m.end()) for m in _FIND[kind].finditer(text) if _holds(kind, m[0])]
+    spans = [(start, 0, stop) for start, stop in _around_at(text, _local_part, _DOMAIN)]
+    for number, kind in enumerate(KINDS[1:], 1):
+        if number < 3 or "+" in text:
+            spans += [(m.start(), number, m.end()) for m in _FIND[kind].finditer(text) if _holds(kind, m[0])]
     return sorted(spans)
 
 
@@ -103,8 +143,7 @@ def _mentions(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Ment
         last: dict[str, int] = {}
         first = len(rows)
         at = 0
-        for match in _MENTION.finditer(text):
-            start, stop = match.span()
+        for start, stop in _places(text):
             while at < len(found) and found[at][2] <= start:
                 at += 1
             label = 1 + found[at][1] if at < len(found) and found[at][0] < stop else 0
@@ -118,7 +157,7 @@ def _mentions(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> Ment
             if node > first:
                 near.append((node - 1, node))
             # Similar mentions share their beginning or end; each links to the last such one.
-            plain = re.sub(r"[^0-9a-z@]+", "", match[0].lower())
+            plain = re.sub(r"[^0-9a-z@]+", "", text[start:stop].lower())
             for key in {f"<{plain[:8]}", f"{plain[-8:]}>"}:
                 if key in last:
                     alike.append((last[key], node))
@@ -218,26 +257,26 @@ def find_spans(docs: DataFrame, model: PrivacyModel, id_col: str = "doc_id", tex
             ]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, kind)], ["doc_id", "spans"])
 
-    return texts.mapInArrow(run, SPANS)
+    return texts.mapInArrow(tidy(run), SPANS)
 
 
 def redact(docs: DataFrame, model: PrivacyModel, text_col: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; null texts stay null."""
 
-    @F.pandas_udf("string")
-    def clean(texts):
-        known = texts.notna()
-        plain = texts[known].tolist()
-        out = []
-        for text, spans in zip(plain, model.spans(plain), strict=True):
-            parts, at = [], 0
-            for start, kind, stop, _ in spans:
-                if start >= at:
-                    parts += [text[at:start], f"<{KINDS[kind]}>"]
-                at = max(at, stop)
-            out.append("".join([*parts, text[at:]]))
-        result = texts.copy()
-        result[known] = out
-        return result
-
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+    def masked(text: str, spans: list) -> str:
+        parts, at = [], 0
+        for start, kind, stop, _ in spans:
+            if start >= at:
+                parts += [text[at:start], f"<{KINDS[kind]}>"]
+            at = max(at, stop)
+        return "".join([*parts, text[at:]])
+
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            known = texts.notna()
+            plain = texts[known].tolist()
+            result = texts.copy()
+            result[known] = [masked(text, spans) for text, spans in zip(plain, model.spans(plain), strict=True)]
+            yield result
+
+    return docs.withColumn(text_col, F.pandas_udf(tidy(clean), "string")(F.col(text_col)))
