@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow.llm import (
-    archives, chunk_reuse, embedding_links, exact_dedup, licenses, packing, phrases, pii, repeated_lines, similar_documents, token_files,
+    archives, chunk_reuse, embedding_links, exact_dedup, licenses, packing, phrases, pii, repeated_passages, similar_documents, token_files,
     toxicity,
 )
 from mealflow.llm.tables import folded, read
@@ -58,9 +58,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, pii.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
-def later_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that already stands in an earlier place, chance matches of few words left out."""
-    return repeated_lines.repeated_lines(read(spark, data_dir, "documents"))
+def later_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of sentences of twenty or more words that already stands in an earlier place."""
+    return repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
 
 
 def _held_out(id_col: str):

@@ -105,7 +105,7 @@ def _without(cuts: list, text: str | None) -> str | None:
     out, at = [], 0
     for start, stop in sorted(cuts):
         out.append(text[at:start])
-        at = min(stop + 1, len(text))  # the line break goes with its line
+        at = max(at, min(stop + 1, len(text)))  # the line break or space after it goes, too
     return "".join([*out, text[at:]])
 
 
