@@ -5,11 +5,11 @@ Both are exact and need no single ordering of the whole batch:
 * :func:`first_arrivals` keeps the first row of each reservation id, a top-1
   per id that Spark limits on each partition before shuffling;
 * :func:`late_requests` needs, per row, the latest time among all earlier rows
-  (a running maximum in ``seq`` order). ``seq`` is cut into fixed-width
-  buckets; each bucket's maximum comes from one aggregation, the maxima of all
-  earlier buckets from a window over the (few) bucket rows, and the maximum
-  within a bucket from a window over at most ``SEQ_BUCKET`` rows. No task
-  holds more than one bucket.
+  (a running maximum in ``seq`` order), found in two passes. The requests are
+  dealt into ranges of ``seq`` with about equally many rows, however far apart
+  their values lie, and written. Then each range's maximum comes from one
+  aggregation, the maxima of all earlier ranges from a window over one row per
+  range, and the maximum within a range from a window over its rows.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealflow.functions.columns import seconds_between, wall_clock
-
-# seq values per bucket: seq is unique, so a bucket never holds more rows.
-SEQ_BUCKET = 1 << 16
+from mealflow.session import staged
 
 REQUEST_COLUMNS = ["seq", "id", "studentid", "foodid", "reserved_at"]
 
@@ -39,6 +37,11 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     return keyed.unionByName(requests.where(F.col("id").isNull()))
 
 
+def in_ranges(requests: DataFrame) -> DataFrame:
+    """``requests`` with the number of their range of ``seq``, ascending, as ``__range``."""
+    return staged(requests.repartitionByRange("seq").withColumn("__range", F.spark_partition_id()), "request_ranges")
+
+
 def late_requests(
     requests: DataFrame, allowed_seconds: int = 3600, high_mark_before: dt.datetime | None = None
 ) -> DataFrame:
@@ -49,21 +52,19 @@ def late_requests(
     earlier rows not in ``requests``). Rows with a NULL time are never late
     and do not move the mark.
     """
-    timed = requests.where(F.col("reserved_at").isNotNull()).withColumn(
-        "__bucket", F.floor(F.col("seq") / F.lit(SEQ_BUCKET))
-    )
-    earlier_buckets = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_marks = (
-        timed.groupBy("__bucket")
+    timed = in_ranges(requests.where(F.col("reserved_at").isNotNull()).select(*REQUEST_COLUMNS))
+    earlier_ranges = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    range_marks = (
+        timed.groupBy("__range")
         .agg(F.max("reserved_at").alias("__max"))
-        .withColumn("__before", F.max("__max").over(earlier_buckets))
-        .select("__bucket", "__before")
+        .withColumn("__before", F.max("__max").over(earlier_ranges))
+        .select("__range", "__before")
     )
-    earlier_rows = Window.partitionBy("__bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("__range").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     carried = wall_clock(high_mark_before)
     marked = (
         timed.withColumn("__within", F.max("reserved_at").over(earlier_rows))
-        .join(bucket_marks, "__bucket")
+        .join(range_marks, "__range")
         .withColumn("high_mark", F.greatest(F.col("__before"), F.col("__within"), carried))
     )
     limit = F.col("high_mark") - F.make_interval(secs=F.lit(allowed_seconds))

@@ -4,6 +4,8 @@ The integrity rules judge rows only as they arrive, and the stored tables were
 filled before some rules existed, so stored rows may break any of them. These
 audits find such rows. Group counts are partial aggregations (map-side
 combine), so a key holding a large share of a table costs no more than others.
+Searches for unknown references join with a written table of the known ids, so
+that adaptive execution can split a busy student, or all NULLs, over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealflow.functions.columns import normal_dish_name
+from mealflow.session import staged
 
 RESERVATION_COLUMNS = ["id", "studentid", "foodid", "reserved_at"]
 
@@ -90,8 +93,8 @@ def _known_keys(df: DataFrame, column: str, alias: str, flag: str) -> DataFrame:
 def orphan_reservations(reservations: DataFrame, students: DataFrame, foods: DataFrame) -> DataFrame:
     """Reservations pointing to a student or a food that does not exist."""
     flagged = (
-        reservations.join(_known_keys(students, "studentid", "studentid", "__s"), "studentid", "left")
-        .join(_known_keys(foods, "id", "foodid", "__f"), "foodid", "left")
+        reservations.join(staged(_known_keys(students, "studentid", "studentid", "__s"), "known_ids"), "studentid", "left")
+        .join(staged(_known_keys(foods, "id", "foodid", "__f"), "known_ids"), "foodid", "left")
         .select(
             *RESERVATION_COLUMNS,
             (F.col("studentid").isNotNull() & F.col("__s").isNull()).alias("unknown_student"),
@@ -103,7 +106,7 @@ def orphan_reservations(reservations: DataFrame, students: DataFrame, foods: Dat
 
 def orphan_transfers(transfers: DataFrame, reservations: DataFrame) -> DataFrame:
     """Transfers whose original or new reservation does not exist."""
-    ids = reservations.where(F.col("id").isNotNull()).select("id").distinct()
+    ids = staged(reservations.where(F.col("id").isNotNull()).select("id").distinct(), "known_ids")
     flagged = (
         transfers.join(ids.select(F.col("id").alias("srcreservationid"), F.lit(True).alias("__s")),
                        "srcreservationid", "left")
@@ -198,7 +201,7 @@ def integrity_summary(
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.sum(_excess(F.col("n"), 1)).alias("unique_student"))
     )
-    ids = reservations.where(F.col("id").isNotNull()).select("id").distinct()
+    ids = staged(reservations.where(F.col("id").isNotNull()).select("id").distinct(), "known_ids")
     unknown_end = (
         (F.col("srcreservationid").isNotNull() & F.col("__s").isNull())
         | (F.col("dstreservationid").isNotNull() & F.col("__d").isNull())

@@ -23,6 +23,7 @@ from mealflow.functions.columns import (
     on_day,
     seconds_between,
 )
+from mealflow.session import staged
 
 MONEY = "decimal(22,2)"
 
@@ -285,17 +286,19 @@ def student_spend(reservations: DataFrame, foods: DataFrame) -> DataFrame:
     """Per student: reservations, priced pairs and the total price, over all time.
 
     Reservations are counted per (student, food) and foods per id before the
-    join, so repeated rows never multiply the join's input.
+    join, so repeated rows never multiply the join's input. The prices are
+    written first, so that the join can split reservations without a food.
     """
     per_pair = (
         reservations.where(F.col("studentid").isNotNull())
         .groupBy("studentid", "foodid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    prices = (
+    prices = staged(
         foods.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.count("price").alias("priced"), F.sum("price").alias("price_sum"))
+        .agg(F.count("price").alias("priced"), F.sum("price").alias("price_sum")),
+        "food_prices",
     )
     totals = (
         per_pair.join(prices, per_pair["foodid"] == prices["id"], "left")
