@@ -84,15 +84,18 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 _SPACES = re.compile(r"\s+")
 
 
-def _normal(name):
-    if name is None:
-        return None
-    text = unicodedata.normalize("NFC", name)
-    return _SPACES.sub(" ", text).strip().lower()
+def _clean(name):
+    return _SPACES.sub(" ", unicodedata.normalize("NFC", name)).strip()
+
+
+@F.pandas_udf(T.StringType())
+def clean_dish_name(names: pd.Series) -> pd.Series:
+    """A dish name in Unicode NFC, white space runs collapsed to one space and trimmed. NULL stays NULL."""
+    return names.map(_clean, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
 def normal_dish_name(names: pd.Series) -> pd.Series:
     """Normal form of a dish name: Unicode NFC, white space runs collapsed to
     one space and trimmed, then lower-cased. NULL stays NULL."""
-    return names.map(_normal, na_action="ignore")
+    return names.map(lambda name: _clean(name).lower(), na_action="ignore")

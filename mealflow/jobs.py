@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow import schemas
-from mealflow.operators import approx, audits, forecast, graph, guards, repair, reports
+from mealflow.operators import approx, audits, billing, forecast, graph, guards, repair, reports
 from mealflow.plans import ingest, layout, nightly
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
@@ -363,6 +363,19 @@ def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_tables(tables, run_folder(spark, "repair_stored_tables"))
 
 
+def unify_food_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write foods with one spelling per dish; returns the written rows."""
+    target = run_folder(spark, "unify_food_names") + "/foods"
+    return layout.write_table(repair.unify_food_names(_table(spark, data_dir, "foods")), target)
+
+
+def bill_students(spark: SparkSession, data_dir: str, month: str | None = None, root: str | None = None) -> DataFrame:
+    """Write each student's bill per serving month for the meals that still stand; returns the bills."""
+    tables = {name: _table(spark, data_dir, name) for name in schemas.STORED}
+    standing = repair.standing_reservations(tables["reservations"], tables["transfers"])
+    return billing.bill_students(standing, tables["students"], tables["foods"], root or run_folder(spark, "bill_students"), month)
+
+
 # -- estimates ---------------------------------------------------------------------
 
 

@@ -1,5 +1,5 @@
-"""Stored tables put right: reservations that still stand, and copies without
-repeated keys or dangling references.
+"""Stored tables put right: reservations that still stand, dishes with one
+spelling, and copies without repeated keys or dangling references.
 
 Both keep the cost of a busy key down. Transfers are reduced to one fate per
 reservation before any join. Repeated keys are found by ranking only the first
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealflow.functions.columns import clean_dish_name, normal_dish_name
 from mealflow.session import staged
 
 UNKNOWN_REFERENCE = "unknown_reference"
@@ -146,3 +147,22 @@ def repair_tables(tables: dict[str, DataFrame], path: str) -> DataFrame:
         F.count_if(F.col("part") == REPEATED_KEY).alias(REPEATED_KEY),
         F.count_if(F.col("part") == "kept").alias("rows_kept"),
     )
+
+
+# -- one spelling per dish -----------------------------------------------------------
+
+
+def unify_food_names(foods: DataFrame) -> DataFrame:
+    """``foods`` with every dish under its most frequent clean name; all other columns unchanged.
+
+    Names that differ only by case, white space or Unicode form are one dish. At
+    a tie the first name in code point order is taken. Names are compared once
+    per distinct spelling.
+    """
+    spellings = staged(
+        foods.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+        .withColumns({"clean": clean_dish_name("name"), "dish": normal_dish_name("name")}), "dish_spellings")
+    forms = spellings.groupBy("dish", "clean").agg(F.sum("n").alias("n"))
+    best = forms.groupBy("dish").agg(F.min(F.struct((-F.col("n")).alias("rank"), "clean")).alias("best"))
+    renamed = staged(spellings.join(best, "dish").select("name", F.col("best.clean").alias("unified")), "dish_names")
+    return foods.join(renamed, "name", "left").select(*[F.col("unified").alias("name") if c == "name" else c for c in foods.columns])

@@ -36,3 +36,25 @@ counted AS (
   FROM joined)
 SELECT *, rows_in - unknown_reference - repeated_key AS rows_kept FROM counted
 """
+
+UNIFIED_FOOD_NAMES = r"""
+WITH spelled AS (
+  SELECT name, count(*) AS n, trim(regexp_replace(nfc_normalize(name), '[\s\p{Z}]+', ' ', 'g')) AS clean
+  FROM foods WHERE name IS NOT NULL GROUP BY name),
+forms AS (SELECT lower(clean) AS dish, clean, sum(n) AS n FROM spelled GROUP BY 1, 2),
+best AS (SELECT dish, first(clean ORDER BY n DESC, clean) AS unified FROM forms GROUP BY dish)
+SELECT f.id, b.unified AS name, f.served_at, f.price, f.inventory
+FROM foods f LEFT JOIN spelled s ON s.name = f.name LEFT JOIN best b ON b.dish = lower(s.clean)
+"""
+
+BILLS_PER_STUDENT_AND_MONTH = f"""
+WITH meals AS (SELECT DISTINCT * FROM ({STANDING_RESERVATIONS}) standing),
+priced AS (
+  SELECT id, min(served_at) AS served_at, min(price) AS price
+  FROM (SELECT DISTINCT id, served_at, price FROM foods WHERE id IS NOT NULL)
+  GROUP BY id HAVING count(*) = 1 AND min(served_at) IS NOT NULL AND min(price) >= 0)
+SELECT m.studentid, strftime(p.served_at, '%Y-%m') AS month, count(*) AS meals, CAST(sum(p.price) AS DECIMAL(22,2)) AS amount
+FROM meals m JOIN priced p ON p.id = m.foodid
+WHERE m.studentid IN (SELECT studentid FROM students WHERE studentid IS NOT NULL)
+GROUP BY 1, 2
+"""

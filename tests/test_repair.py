@@ -16,7 +16,9 @@ from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 @pytest.mark.parametrize("job,sql", [
     (jobs.standing_reservations, repair_sql.STANDING_RESERVATIONS),
     (jobs.repair_stored_tables, repair_sql.REPAIRED_TABLE_COUNTS),
-], ids=["standing", "repair"])
+    (jobs.unify_food_names, repair_sql.UNIFIED_FOOD_NAMES),
+    (jobs.bill_students, repair_sql.BILLS_PER_STUDENT_AND_MONTH),
+], ids=["standing", "repair", "names", "bills"])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, scale, job, sql):
     data_dir = request.getfixturevalue(scale)
