@@ -1,108 +1,156 @@
-"""Licence notices in documents, by word-bigram overlap with templates.
+"""Licences stated in documents, by word-bigram overlap with templates.
 
-Each line, and each whole text short enough to be a licence, is normalised to lower-case
-words and compared to the templates by the Dice coefficient of their distinct word
-bigrams: twice the shared ones over the sum of both counts. A unit of text is compared
-only with templates whose size allows the wanted score.
+A text is normalised to lower-case words, whatever its line breaks, comment marks and
+punctuation. Every stretch of as many words as a template has is compared with it by the
+Dice coefficient of their distinct word bigrams: twice the shared ones over the sum of both
+counts. Stretches start at every sixteenth of the template's length (at every word for
+short notices); those near the end of a text are shorter.
 
-The templates are a fixed list of short texts, so their bigrams are sent to every task.
-A unit that reaches the wanted score must share one of any few bigrams of the template,
-the fewer the higher the score, so texts without a word of those are passed over first.
+Sizes rule out most templates beforehand: one that reaches the wanted score must share so
+many of its bigrams with the text that it has one of any few of them. Texts without a word
+of those are passed over first, then templates that share too little with the whole text.
 
-Null and empty texts match nothing. Rows with the same id are judged apart. On equal
-scores the first template by name is reported.
+Where stretches overlap by more than half of the shorter one, the one that explains most of
+the text stays, so a full licence is reported once and not also by its first sentence.
+
+Null and empty texts match nothing. Very long texts are compared whole. Rows with the same
+id are judged apart. On equal scores the first stretch, then the first template by name, is
+reported.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-THRESHOLD = 0.75
+from mealflow.llm.license_texts import TEMPLATES
 
-#: Short notices and standard headers by which works state their licence.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "MIT": "Released under the MIT License.",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "BSD grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-}
+THRESHOLD = 0.75
+#: Stretches begin at this many places per length of a template.
+STARTS_PER_TEMPLATE = 16
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
+    return F.split(F.trim(F.regexp_replace(text, "[^\\p{L}\\p{N}]+", " ")), " ")
 
 
 def _bigrams(words: Column) -> Column:
-    later = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(words, later, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+    """The bigram that starts at each word but the last."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.slice(pairs, 1, F.size(words) - 1)
+
+
+def _constant(values: list[str]) -> Column:
+    """An array of fixed strings as one literal, which plans take up faster than one for each string."""
+    return F.split(F.lit("\n".join(values)), "\n")
+
+
+def _computed(frame: DataFrame, **values: Column) -> DataFrame:
+    """``frame`` with costly columns that later steps read instead of computing them again."""
+    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
+
+
+def template_words(text: str) -> list[str]:
+    return re.sub(r"[\W_]+", " ", text.lower()).split()
 
 
-def _computed(frame: DataFrame, value: Column, name: str) -> DataFrame:
-    """``frame`` with a costly column that later steps read instead of computing it again."""
-    return frame.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+def template_bigrams(text: str) -> list[str]:
+    """The distinct word bigrams of a template."""
+    words = template_words(text)
+    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:], strict=False)))
 
 
-def template_bigrams(templates: dict[str, str] = TEMPLATES) -> dict[str, list[str]]:
-    """The distinct word bigrams of each template."""
-    words = {name: re.sub(r"[\W_]+", " ", text.lower()).split() for name, text in templates.items()}
-    return {name: list(dict.fromkeys(f"{a} {b}" for a, b in zip(own, own[1:], strict=False))) for name, own in words.items()}
+def least_shared(n_bigrams: int, threshold: float) -> int:
+    """How many of a template's bigrams any text shares with it that reaches ``threshold``."""
+    # With s shared, the score is at most 2s / (s + n), when the text has no other bigrams.
+    return max(1, math.ceil(n_bigrams * threshold / (2 - threshold) - 1e-9))
 
 
-def telling_words(templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> list[str]:
-    """Words of which every unit that matches a template has at least one.
+def telling_parts(templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> tuple[list[str], list[str]]:
+    """Words, and bigrams of short words, of which every text that matches a template has at least one.
 
-    A match shares at least ``reach`` of a template's bigrams, so it cannot miss all of
-    any larger rest. That rest is made of the bigrams with the longest words.
+    A match cannot miss all of any ``n - least_shared + 1`` bigrams. Those with the longest
+    words are taken, as such words are rare elsewhere.
     """
-    reach, found = threshold / (2 - threshold), set()
-    for bigrams in template_bigrams(templates).values():
-        longest = [max(b.split(), key=len) for b in bigrams]
-        rest = len(longest) - max(1, int(-(-len(longest) * reach // 1))) + 1
-        found |= set(sorted(longest, key=lambda w: (len(w), w), reverse=True)[:rest])
+    found: set[str] = set()
+    phrases: set[str] = set()
+    for text in templates.values():
+        rest = template_bigrams(text)
+        spare = least_shared(len(rest), threshold) - 1
+        for word in sorted({w for w in template_words(text) if len(w) > 3}, key=lambda w: (-len(w), w)):
+            if len(rest) <= spare:
+                break
+            found.add(word)
+            rest = [b for b in rest if word not in b.split()]
+        phrases |= set(rest[:len(rest) - spare] if len(rest) > spare else [])
     # A word that contains another one is found with it.
-    return sorted(w for w in found if not any(o != w and o in w for o in found))
+    return sorted(w for w in found if not any(o != w and o in w for o in found)), sorted(phrases)
+
+
+def _may_match(lower: Column, templates: dict[str, str], threshold: float) -> Column:
+    words, phrases = telling_parts(templates, threshold)
+    told = [F.contains(lower, F.lit(word)) for word in words]
+    told += [lower.rlike(phrase.replace(" ", r"[^\p{L}\p{N}]+")) for phrase in phrases]
+    return functools.reduce(Column.__or__, told)
+
+
+def _stretches(bigrams: Column, known: Column, license: str, text: str, threshold: float) -> Column:
+    """Places where ``text`` may stand in a document, with their scores, as an array."""
+    own, length = template_bigrams(text), len(template_words(text)) - 1
+    step = max(1, length // STARTS_PER_TEMPLATE)
+    template = _constant(own)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(bigrams) - 1, F.lit(0)), F.lit(step))
+
+    def scored(start: Column) -> Column:
+        stretch = F.slice(bigrams, start + 1, length)
+        return F.struct(
+            F.lit(license).alias("license"), start.alias("first_word"), (F.least(start + length, F.size(bigrams)) + 1).alias("end_word"),
+            F.size(F.array_intersect(template, stretch)).alias("shared"),
+            (F.size(F.array_distinct(stretch)) + len(own)).alias("both"))
+
+    enough = F.size(F.array_intersect(known, template)) >= least_shared(len(own), threshold)
+    return F.when(enough, F.filter(F.transform(starts, scored), lambda s: 2 * s["shared"] >= threshold * s["both"]))
 
 
 def license_matches(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     threshold: float = THRESHOLD, templates: dict[str, str] = TEMPLATES,
 ) -> DataFrame:
-    """One row per matching unit: doc_id, line (null for a whole text), license, dice, text."""
-    bigrams = template_bigrams(templates)
-    known = docs.sparkSession.createDataFrame(
-        [(name, len(own), b) for name, own in bigrams.items() for b in own], "license STRING, n_template INT, bigram STRING")
-    smallest, largest = min(map(len, bigrams.values())), max(map(len, bigrams.values()))
-    reach = threshold / (2 - threshold)  # least ratio of the smaller to the larger count
-    told = "|".join(telling_words(templates, threshold))
-    texts = docs.where(F.lower(F.col(text_col)).rlike(told)).select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("whole"))
-    lines = texts.select("doc_id", "row", F.posexplode(F.split("whole", "\n")).alias("line", "text")).where(F.lower("text").rlike(told))
-    # A whole text counts as a unit when it has several lines and may be as short as a template.
-    short = (F.length("whole") <= int(largest / reach) * 40) & F.col("whole").contains("\n")
-    wholes = texts.where(short).select("doc_id", "row", F.lit(None).cast("int").alias("line"), F.col("whole").alias("text"))
-    units = _computed(lines.unionByName(wholes), _words(F.col("text")), "words").where(F.size("words") > smallest * reach)
-    units = _computed(units, _bigrams(F.col("words")), "bigrams").withColumn("n_unit", F.size("bigrams"))
-    units = units.where(F.col("n_unit").between(smallest * reach, largest / reach))
-    found = (
-        units.select("doc_id", "row", "line", "n_unit", "text", F.explode("bigrams").alias("bigram"))
-        .join(F.broadcast(known), "bigram")
-        .where((F.col("n_unit") >= F.col("n_template") * reach) & (F.col("n_template") >= F.col("n_unit") * reach))
-        .groupBy("doc_id", "row", "line", "license", "n_template", "n_unit").agg(F.count("*").alias("shared"), F.first("text").alias("text"))
-        .withColumn("dice", 2 * F.col("shared") / (F.col("n_template") + F.col("n_unit"))).where(F.col("dice") >= threshold)
-    )
-    best = found.groupBy("doc_id", "row", "line").agg(
-        F.min(F.struct((-F.col("dice")).alias("rank"), "license", "text")).alias("best"))
-    return best.select("doc_id", "line", F.col("best.license").alias("license"), (-F.col("best.rank")).alias("dice"), F.col("best.text").alias("text"))
+    """One row per place: doc_id, license, dice, first_word, n_words, passage.
+
+    ``first_word`` counts the document's normalised words from 0, and ``passage`` holds those of the match.
+    """
+    texts = _computed(
+        docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text")),
+        lower=F.lower("text")).drop("text")
+    texts = _computed(texts.where(_may_match(F.col("lower"), templates, threshold)), words=_words(F.col("lower"))).drop("lower")
+    texts = _computed(texts, bigrams=_bigrams(F.col("words")))
+    every = sorted({b for text in templates.values() for b in template_bigrams(text)})
+    texts = _computed(texts, known=F.array_intersect("bigrams", _constant(every))).where(F.size("known") > 0)
+    found = _computed(texts, found=F.flatten(F.array_compact(F.array(*[
+        _stretches(F.col("bigrams"), F.col("known"), name, text, threshold) for name, text in templates.items()]))))
+    places = _computed(found.where(F.size("found") > 0), places=F.transform("found", lambda at: F.struct(
+        *[at[name].alias(name) for name in ("license", "first_word", "end_word", "shared", "both")],
+        F.concat_ws(" ", F.slice("words", at["first_word"] + 1, at["end_word"] - at["first_word"])).alias("passage"))))
+    return _best_of_overlapping(places.select("doc_id", "row", F.inline("places")), max(len(template_words(t)) for t in templates.values()))
+
+
+def _best_of_overlapping(places: DataFrame, longest: int) -> DataFrame:
+    """Places that no better one of the same text overlaps by more than half of the shorter."""
+    # Shared bigrams less the mean number of those that only one side has.
+    rank = F.struct((F.col("both") / 2 - 2 * F.col("shared")).alias("cost"), F.col("first_word"), F.col("license"), F.col("end_word"))
+    near = Window.partitionBy("row").orderBy("first_word").rangeBetween(-longest, longest)
+    own = places.withColumn("own", rank).withColumn("near", F.collect_list("own").over(near))
+
+    def beaten_by(other: Column) -> Column:
+        overlap = F.least(other["end_word"], F.col("end_word")) - F.greatest(other["first_word"], F.col("first_word"))
+        shorter = F.least(other["end_word"] - other["first_word"], F.col("end_word") - F.col("first_word"))
+        return (other < F.col("own")) & (2 * overlap > shorter)
+
+    return own.where(~F.exists("near", beaten_by)).select(
+        "doc_id", "license", (2 * F.col("shared") / F.col("both")).alias("dice"), "first_word",
+        (F.col("end_word") - F.col("first_word")).alias("n_words"), "passage")

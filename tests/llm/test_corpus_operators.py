@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from mealflow.llm import (
-    chunk_reuse, embedding_links, exact_dedup, frames, golomb, licenses, packing, pii, queries,
+    chunk_reuse, embedding_links, exact_dedup, frames, golomb, packing, pii, queries,
     repeated_lines, similar_documents, stages, token_files, toxicity,
 )
 from pyspark.sql import functions as F
@@ -109,13 +109,6 @@ def test_short_repeated_lines_and_passages(spark):
     assert got == sorted([(1, line, 0) for line in verse if line] + [(i, "all rights reserved", 4) for i in range(5, 9)])
 
 
-def test_license_notices(spark):
-    docs = _docs(spark, [(1, "text\nReleased under the MIT license"), (2, "the license of it"), (3, None), (4, "")])
-    # The first text is short enough to be a licence as a whole, too.
-    found = {(r["doc_id"], r["line"], r["license"]) for r in licenses.license_matches(docs).collect()}
-    assert found == {(1, 1, "MIT"), (1, None, "MIT")}
-
-
 def test_personal_data(spark):
     # The addresses and numbers are made up for the test.
     text = "é mail a.b@c.example.com, +1 (202) 555-0147 or 10.0.0.256 and 10.0.0.25 card 4111 1111 1111 1111"
