@@ -20,7 +20,7 @@ reported.
 
 from __future__ import annotations
 
-import functools
+import json
 import math
 import re
 
@@ -93,27 +93,34 @@ def telling_parts(templates: dict[str, str] = TEMPLATES, threshold: float = THRE
 
 def _may_match(lower: Column, templates: dict[str, str], threshold: float) -> Column:
     words, phrases = telling_parts(templates, threshold)
-    told = [F.contains(lower, F.lit(word)) for word in words]
-    told += [lower.rlike(phrase.replace(" ", r"[^\p{L}\p{N}]+")) for phrase in phrases]
-    return functools.reduce(Column.__or__, told)
+    spaced = "|".join(phrase.replace(" ", r"[^\p{L}\p{N}]+") for phrase in phrases)
+    told = F.exists(_constant(words), lambda word: F.contains(lower, word)) if words else F.lit(False)
+    return told | lower.rlike(spaced) if phrases else told
 
 
-def _stretches(bigrams: Column, known: Column, license: str, text: str, threshold: float) -> Column:
-    """Places where ``text`` may stand in a document, with their scores, as an array."""
-    own, length = template_bigrams(text), len(template_words(text)) - 1
-    step = max(1, length // STARTS_PER_TEMPLATE)
-    template = _constant(own)
-    starts = F.sequence(F.lit(0), F.greatest(F.size(bigrams) - 1, F.lit(0)), F.lit(step))
+def _constant_templates(templates: dict[str, str], threshold: float) -> Column:
+    """The templates with their sizes and bigrams, as one constant array."""
+    rows = []
+    for license, text in templates.items():
+        own, length = template_bigrams(text), len(template_words(text)) - 1
+        rows.append({"license": license, "length": length, "step": max(1, length // STARTS_PER_TEMPLATE),
+                     "least": least_shared(len(own), threshold), "bigrams": own})
+    return F.from_json(F.lit(json.dumps(rows)), "ARRAY<STRUCT<license STRING, length INT, step INT, least INT, bigrams ARRAY<STRING>>>")
+
+
+def _stretches(bigrams: Column, template: Column, threshold: float) -> Column:
+    """Places where ``template`` may stand in a document, with their scores, as an array."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(bigrams) - 1, F.lit(0)), template["step"])
 
     def scored(start: Column) -> Column:
-        stretch = F.slice(bigrams, start + 1, length)
+        stretch = F.slice(bigrams, start + 1, template["length"])
         return F.struct(
-            F.lit(license).alias("license"), start.alias("first_word"), (F.least(start + length, F.size(bigrams)) + 1).alias("end_word"),
-            F.size(F.array_intersect(template, stretch)).alias("shared"),
-            (F.size(F.array_distinct(stretch)) + len(own)).alias("both"))
+            template["license"].alias("license"), start.alias("first_word"),
+            (F.least(start + template["length"], F.size(bigrams)) + 1).alias("end_word"),
+            F.size(F.array_intersect(template["bigrams"], stretch)).alias("shared"),
+            (F.size(F.array_distinct(stretch)) + F.size(template["bigrams"])).alias("both"))
 
-    enough = F.size(F.array_intersect(known, template)) >= least_shared(len(own), threshold)
-    return F.when(enough, F.filter(F.transform(starts, scored), lambda s: 2 * s["shared"] >= threshold * s["both"]))
+    return F.filter(F.transform(starts, scored), lambda s: 2 * s["shared"] >= threshold * s["both"])
 
 
 def license_matches(
@@ -131,8 +138,9 @@ def license_matches(
     texts = _computed(texts, bigrams=_bigrams(F.col("words")))
     every = sorted({b for text in templates.values() for b in template_bigrams(text)})
     texts = _computed(texts, known=F.array_intersect("bigrams", _constant(every))).where(F.size("known") > 0)
-    found = _computed(texts, found=F.flatten(F.array_compact(F.array(*[
-        _stretches(F.col("bigrams"), F.col("known"), name, text, threshold) for name, text in templates.items()]))))
+    likely = F.filter(
+        _constant_templates(templates, threshold), lambda t: F.size(F.array_intersect(t["bigrams"], "known")) >= t["least"])
+    found = _computed(texts, found=F.flatten(F.transform(likely, lambda t: _stretches(F.col("bigrams"), t, threshold))))
     places = _computed(found.where(F.size("found") > 0), places=F.transform("found", lambda at: F.struct(
         *[at[name].alias(name) for name in ("license", "first_word", "end_word", "shared", "both")],
         F.concat_ws(" ", F.slice("words", at["first_word"] + 1, at["end_word"] - at["first_word"])).alias("passage"))))
