@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealflow import schemas
-from mealflow.operators import approx, audits, billing, forecast, graph, guards, repair, reports
+from mealflow.operators import approx, archive, audits, billing, forecast, graph, guards, repair, reports
 from mealflow.plans import ingest, layout, nightly
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
@@ -376,6 +376,16 @@ def bill_students(spark: SparkSession, data_dir: str, month: str | None = None,
     return billing.bill_students(standing, tables["students"], tables["foods"], root or run_folder(spark, "bill_students"), month)
 
 
+def archive_served_meals(spark: SparkSession, data_dir: str, before: str | None = None, root: str | None = None) -> DataFrame:
+    """Part past reservations and their transfers from the live ones; returns the archived reservations.
+
+    Past means served before the date ``before``, by default the first day of the latest month of serving.
+    """
+    foods, reservations, transfers = (_table(spark, data_dir, name) for name in ("foods", "reservations", "transfers"))
+    start = F.lit(before).cast("date") if before else F.lit(foods.agg(F.trunc(F.max("served_at"), "month")).first()[0])
+    return archive.archive_served_meals(foods, reservations, transfers, start, root or run_folder(spark, "archive_served_meals"))
+
+
 # -- estimates ---------------------------------------------------------------------
 
 
