@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mealflow import schemas
 from mealflow.operators import approx, archive, audits, billing, forecast, graph, guards, repair, reports
-from mealflow.plans import ingest, layout, nightly
+from mealflow.plans import ingest, layout, nightly, rebooking
 from mealflow.session import run_folder
 from mealflow.sources.tables import read_batch, read_stream, read_table, table_path
 from mealflow.streaming import arrivals as stream_arrivals
@@ -51,20 +51,20 @@ def _latest_day(spark: SparkSession, data_dir: str):
 # -- reports -----------------------------------------------------------------
 
 
-def reservation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reservations per food name for the latest serving day."""
+def reservation_counts(spark: SparkSession, data_dir: str, day: str | dt.date | None = None) -> DataFrame:
+    """Reservations per food name for ``day``, by default the latest serving day."""
     return reports.reservation_counts(
-        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), _latest_day(spark, data_dir)
+        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), day or _latest_day(spark, data_dir)
     )
 
 
-def daily_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Students, reservations and foods for the latest serving day."""
+def daily_roster(spark: SparkSession, data_dir: str, day: str | dt.date | None = None) -> DataFrame:
+    """Students, reservations and foods for ``day``, by default the latest serving day."""
     return reports.daily_roster(
         _table(spark, data_dir, "students"),
         _table(spark, data_dir, "reservations"),
         _table(spark, data_dir, "foods"),
-        _latest_day(spark, data_dir),
+        day or _latest_day(spark, data_dir),
     )
 
 
@@ -73,10 +73,10 @@ def recent_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recent_transfers(_table(spark, data_dir, "transfers"), 10)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue of the latest serving day."""
+def daily_revenue(spark: SparkSession, data_dir: str, day: str | dt.date | None = None) -> DataFrame:
+    """Revenue of ``day``, by default the latest serving day."""
     return reports.daily_revenue(
-        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), _latest_day(spark, data_dir)
+        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), day or _latest_day(spark, data_dir)
     )
 
 
@@ -85,10 +85,10 @@ def remaining_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.remaining_inventory(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
 
 
-def remaining_inventory_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory left per food offering after the reservations made on the latest serving day."""
+def remaining_inventory_for_day(spark: SparkSession, data_dir: str, day: str | dt.date | None = None) -> DataFrame:
+    """Inventory left per food offering after the reservations made on ``day``, by default the latest serving day."""
     return reports.remaining_inventory_for_day(
-        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), _latest_day(spark, data_dir)
+        _table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"), day or _latest_day(spark, data_dir)
     )
 
 
@@ -386,6 +386,19 @@ def archive_served_meals(spark: SparkSession, data_dir: str, before: str | None
     return archive.archive_served_meals(foods, reservations, transfers, start, root or run_folder(spark, "archive_served_meals"))
 
 
+def rebook_oversold_meals(
+    spark: SparkSession, data_dir: str, day: str | None = None, root: str | None = None, run: str = "rebooking"
+) -> DataFrame:
+    """Move reservations beyond a food's stock to foods of the same day with portions left; returns the surplus ones.
+
+    With ``day`` (``YYYY-MM-DD``) only foods served from that date on are considered.
+    """
+    root = root or run_folder(spark, "rebook_oversold_meals")
+    for table in ("reservations", "transfers"):
+        ingest.open_table(_table(spark, data_dir, table), f"{root}/{table}", table)
+    return rebooking.rebook_oversold_meals(_table(spark, data_dir, "foods"), root, run, day)
+
+
 # -- estimates ---------------------------------------------------------------------
 
 
@@ -582,3 +595,8 @@ def stream_late_requests(spark: SparkSession, data_dir: str, root: str | None =
 def inventory_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reservations expected per dish for the next seven days, with an inventory suggestion."""
     return forecast.inventory_demand_forecast(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))
+
+
+def backtest_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual reservations per day and food name over the latest four weeks of serving days."""
+    return forecast.backtest_demand_forecast(_table(spark, data_dir, "foods"), _table(spark, data_dir, "reservations"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from mealflow.functions.columns import calendar_day, normal_dish_name
 from mealflow.operators.reports import reservations_per_food
+from mealflow.session import staged
 
 
 def demand_history(foods: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -104,3 +105,28 @@ def inventory_demand_forecast(foods: DataFrame, reservations: DataFrame, horizon
     history = demand_history(foods, reservations)
     start = F.date_add(history.agg(F.max("day")).scalar(), 1)
     return forecast_from_history(history, start, horizon)
+
+
+def backtest_demand_forecast(foods: DataFrame, reservations: DataFrame, days: int = 28) -> DataFrame:
+    """Forecast and actual reservations per day and food name over the latest ``days`` serving days.
+
+    The forecast is made as on the eve of the first of them: it learns from foods served
+    and reservations made before. It is made per offering, so a food on the menu twice that
+    day is expected to draw twice as many. Foods without a name count as one dish.
+    """
+    start = foods.agg(F.date_sub(F.max(calendar_day("served_at")), days - 1)).first()[0]
+    eve = F.lit(start).cast("date").cast("timestamp_ntz")
+    counts = reservations.where(F.col("foodid").isNotNull()).groupBy("foodid").agg(
+        F.count("id").alias("actual"), F.count(F.when(F.col("reserved_at") < eve, F.col("id"))).alias("known"))
+    served = foods.where(F.col("served_at").isNotNull()).select("id", "name", calendar_day("served_at").alias("day"))
+    dishes = served.where(F.col("name").isNotNull()).select("name").distinct().withColumn("dish", normal_dish_name("name"))
+    offered = staged(
+        served.join(counts, served["id"] == counts["foodid"], "left").join(dishes, "name", "left").select(
+            "day", "name", F.coalesce("dish", F.lit("")).alias("dish"),
+            F.coalesce("known", F.lit(0)).alias("reservations"), F.coalesce("actual", F.lit(0)).alias("actual")), "offered")
+    expected = forecast_from_history(offered, start, days).select(F.col("food_name").alias("dish"), "day", "forecast_reservations")
+    tested = offered.where(F.col("day") >= F.lit(start).cast("date")).groupBy("day", "name", "dish").agg(
+        F.count(F.lit(1)).alias("offerings"), F.sum("actual").alias("actual"))
+    return tested.join(expected, ["dish", "day"], "left").select(
+        "day", F.col("name").alias("food_name"),
+        F.coalesce(F.col("offerings") * F.col("forecast_reservations"), F.lit(0.0)).alias("forecast"), "actual")

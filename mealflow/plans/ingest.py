@@ -45,7 +45,7 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -90,7 +90,7 @@ def create_table(df: DataFrame, table_path: str, table: str) -> DataFrame:
 
 def open_table(df: DataFrame, table_path: str, table: str) -> DataFrame:
     """The table at ``table_path``, started from the rows of ``df`` if it does not exist yet."""
-    if _exists(df.sparkSession, f"{table_path}/batch={INITIAL_BATCH}/_SUCCESS"):
+    if exists(df.sparkSession, f"{table_path}/batch={INITIAL_BATCH}/_SUCCESS"):
         return read_stored(df.sparkSession, table_path, table)
     return create_table(df, table_path, table)
 
@@ -116,9 +116,9 @@ def guarded_append(
         raise ValueError("batch_id must be a plain, non-empty name other than 'initial'")
     spark = batch.sparkSession
     verdict_path = f"{staging_path}/batch={batch_id}"
-    judged = _exists(spark, f"{verdict_path}/_SUCCESS")
+    judged = exists(spark, f"{verdict_path}/_SUCCESS")
     if judged and _fingerprint(batch, batch.columns) != _fingerprint(spark.read.parquet(verdict_path), batch.columns):
-        if _exists(spark, f"{table_path}/batch={batch_id}"):
+        if exists(spark, f"{table_path}/batch={batch_id}"):
             raise BatchIdTaken(f"another batch was appended under id {batch_id}")
         judged = False  # verdicts of a batch that never reached the table
     if not judged:

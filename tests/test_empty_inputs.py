@@ -1,7 +1,7 @@
 """Empty tables and batches: reports stay well-formed, rules accept everything."""
 
 from mealflow import schemas
-from mealflow.operators import audits, guards, reports
+from mealflow.operators import audits, forecast, guards, rebooking, reports
 from tests.fixture_tables import frames
 
 
@@ -17,6 +17,8 @@ def test_reports_on_empty_tables(spark):
     assert reports.remaining_inventory(foods, res).count() == 0
     assert reports.recent_transfers(transfers).count() == 0
     assert reports.daily_summary(foods, res).count() == 0
+    assert forecast.backtest_demand_forecast(foods, res).count() == 0
+    assert rebooking.with_new_reservations(rebooking.plan_rebooking(foods, res), res, transfers).count() == 0
     summary = {r["rule"]: r["violating_rows"] for r in audits.integrity_summary(students, foods, res, transfers).collect()}
     assert len(summary) == 9 and set(summary.values()) == {0}
 

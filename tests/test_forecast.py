@@ -126,6 +126,36 @@ def test_forecast_learns_dishes_that_differ(spark):
     assert model < overall / 5
 
 
+PLAIN_BACKTEST = """
+WITH span AS (SELECT max(CAST(served_at AS DATE)) - 27 AS start FROM foods),
+counted AS (
+  SELECT f.name, CAST(f.served_at AS DATE) AS day, coalesce(n, 0) AS n, coalesce(known, 0) AS known
+  FROM foods f LEFT JOIN (
+    SELECT foodid, count(id) AS n, count(id) FILTER (reserved_at < (SELECT start FROM span)) AS known
+    FROM reservations GROUP BY foodid) r ON r.foodid = f.id
+  WHERE f.served_at IS NOT NULL)
+SELECT day, name, count(*) * (SELECT avg(known) FROM counted, span WHERE day < start) AS plain, sum(n) AS actual
+FROM counted, span WHERE day >= start GROUP BY day, name
+"""
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_backtest_covers_four_weeks_and_uses_earlier_data_only(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    foods = read_table(spark, table_path(data_dir, "foods"), "foods")
+    reservations = read_table(spark, table_path(data_dir, "reservations"), "reservations")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in forecast.backtest_demand_forecast(foods, reservations).collect()}
+    plain = {(r[0], r[1]): (r[2], r[3]) for r in duckdb_rows(data_dir, PLAIN_BACKTEST)}
+    assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in plain.items()}
+    assert all(f >= 0 for f, _ in got.values())
+    if len(got) >= 100:
+        assert sum(abs(f - a) for f, a in got.values()) <= 1.05 * sum(abs(f - a) for f, a in plain.values())
+    start = max(day for day, _ in got) - dt.timedelta(days=27)
+    earlier = reservations.where(F.col("reserved_at") < F.lit(str(start)).cast("timestamp_ntz"))
+    blind = {(r[0], r[1]): r[2] for r in forecast.backtest_demand_forecast(foods, earlier).collect()}
+    assert blind == pytest.approx({k: v[0] for k, v in got.items()})
+
+
 def test_jdbc_partition_options_cover_the_range():
     opts = partition_options("studentid", 1000, 1999, 8)
     assert opts == {"partitionColumn": "studentid", "lowerBound": "1000", "upperBound": "2000", "numPartitions": "8"}
