@@ -7,17 +7,20 @@ left and carry bitmaps of their sources and clusters; the search moves on to the
 larger room until a compatible window is found, and opens a new one if there is none.
 
 Documents are dealt to packing groups at random, so a source or cluster with a third of
-all rows spreads over all groups, and each group is packed in one pass by one task. Longer
-documents give full windows of their own, and their rest is packed.
+all rows spreads over all groups. A group is packed in one pass, and a task packs its groups
+one after the other: it never holds more than one. Longer documents give full windows of
+their own, and their rest is packed.
 
 Null sources, clusters and ids are values like any other, except that null clusters never
-conflict. Null or empty texts have length 0 and are packed as well.
+conflict. Null or empty texts have length 0 and conflict with nothing: they join a window
+that is there, and open one only in a group without any. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark import TaskContext
@@ -51,6 +54,10 @@ class Packer:
         """A window taken up by one piece."""
         return self._new(0)
 
+    def add_empty(self) -> int:
+        """A window for a piece without tokens."""
+        return len(self.room) - 1 if self.room else self._new(self.capacity)
+
     def place(self, length: int, source: object, cluster: object) -> int:
         """The window that takes a piece of ``length``."""
         shift = self.source_bits.setdefault(source, len(self.source_bits)) * self.per_source
@@ -73,22 +80,33 @@ class Packer:
         return window
 
 
-def _pack(capacity: int, per_source: int):
+def pack_group(rows: list, capacity: int, per_source: int) -> pd.DataFrame:
+    """The pieces of one group's ``rows`` (doc_id, length, source, cluster), longest first, in windows from 0 on."""
+    packer, out = Packer(capacity, per_source), []
+    for row in rows:
+        whole = row.length - row.length % capacity
+        out += [(packer.fill(), row.doc_id, start, capacity) for start in range(0, whole, capacity)]
+        if row.length > whole:
+            cluster = None if pd.isna(row.cluster) else row.cluster
+            out.append((packer.place(row.length - whole, row.source, cluster), row.doc_id, whole, row.length - whole))
+        elif not row.length:
+            out.append((packer.add_empty(), row.doc_id, 0, 0))
+    placed = pd.DataFrame(out, columns=["window", "doc_id", "piece_start", "piece_length"])
+    placed["room_left"] = [packer.room[w] for w in placed["window"]]
+    placed["doc_id"] = placed["doc_id"].astype("Int64")
+    return placed
+
+
+def _pack(capacity: int, per_source: int, most_rows: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer, out = Packer(capacity, per_source), []
-        for batch in batches:
-            for doc_id, length, source, cluster in zip(batch["doc_id"], batch["length"], batch["source"], batch["cluster"], strict=True):
-                whole = length - length % capacity if length else 0
-                out += [(packer.fill(), doc_id, start, capacity) for start in range(0, whole, capacity)]
-                if length > whole or not length:
-                    cluster = None if pd.isna(cluster) else cluster
-                    out.append((packer.place(length - whole, source, cluster), doc_id, whole, length - whole))
-        if out:
-            placed = pd.DataFrame(out, columns=["window", "doc_id", "piece_start", "piece_length"])
-            placed["room_left"] = [packer.room[w] for w in placed["window"]]
-            placed["window"] += TaskContext.get().partitionId() << 33
-            placed["doc_id"] = placed["doc_id"].astype("Int64")
-            yield placed
+        first = TaskContext.get().partitionId() << 33
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for _, group in groupby(rows, key=lambda row: row.group):
+            while own := list(islice(group, most_rows)):  # repeated rows can make a group larger
+                placed = pack_group(own, capacity, per_source)
+                placed["window"] += first
+                first = int(placed["window"].max()) + 1
+                yield placed
 
     return run
 
@@ -112,6 +130,8 @@ def pack_windows(
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"), cluster.cast("string").alias("cluster"),
     )
     groups = max(1, -(-docs.count() // group_rows))
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    deal = F.xxhash64("doc_id", "length", "cluster")
     # Longest first within a group, which leaves small pieces for small rooms.
-    dealt = rows.repartition(groups, F.xxhash64("doc_id", "length", "cluster")).sortWithinPartitions(F.desc("length"), "doc_id")
-    return dealt.mapInPandas(_pack(capacity, per_source), PLACES)
+    dealt = rows.withColumn("group", F.pmod(deal, F.lit(-(-groups // tasks)))).repartition(tasks, deal)
+    return dealt.sortWithinPartitions("group", F.desc("length"), "doc_id").mapInPandas(_pack(capacity, per_source, 2 * group_rows), PLACES)

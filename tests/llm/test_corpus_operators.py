@@ -174,17 +174,43 @@ def test_links_across_many_cells_are_complete(spark, monkeypatch):
     assert got == {i: int(n) - 1 for i, n in enumerate((unit @ unit.T >= 0.9).sum(axis=1))}
 
 
-def test_packing_respects_room_and_conflicts(spark, rows):
+@pytest.mark.parametrize("group_rows", [10_000, 3])  # 3: more groups than tasks
+def test_packing_respects_room_and_conflicts(spark, rows, group_rows):
     docs = _docs(spark, rows)
-    packed = packing.pack_windows(docs, packing.word_count(F.col("text")), F.xxhash64("text"), capacity=100, per_source=3).collect()
+    packed = packing.pack_windows(
+        docs, packing.word_count(F.col("text")), F.xxhash64("text"), capacity=100, per_source=3, group_rows=group_rows).collect()
     used, texts = {}, dict(rows)
     for r in packed:
         used.setdefault(r["window"], []).append(r)
     assert sum(r["piece_length"] for r in packed) == sum(len((t or "").split()) for _, t in rows)
+    assert sorted(str(r["doc_id"]) for r in packed if r["piece_start"] == 0) == sorted(str(i) for i, _ in rows)
     for own in used.values():
-        assert sum(r["piece_length"] for r in own) + own[0]["room_left"] == 100 and len(own) <= 3
-        inside = [texts[r["doc_id"]] for r in own if r["doc_id"] is not None]
-        assert len([t for t in inside if t is not None]) == len({t for t in inside if t is not None})
+        assert sum(r["piece_length"] for r in own) + own[0]["room_left"] == 100
+        filled = [r for r in own if r["piece_length"]]
+        inside = [texts[r["doc_id"]] for r in filled if r["doc_id"] is not None]
+        assert len(filled) <= 3 and len(inside) == len(set(inside))
+
+
+def test_best_fit_equals_trying_every_window():
+    rng = random.Random(3)
+    pieces = [(rng.randint(1, 60), rng.choice("abbb"), rng.choice([None, *range(12)])) for _ in range(400)]
+    packer, windows = packing.Packer(100, 2), []
+    for length, source, cluster in sorted(pieces, key=lambda p: -p[0]):
+        fits = [
+            (room, n) for n, (room, sources, clusters) in enumerate(windows)
+            if room >= length and sources.count(source) < 2 and (cluster is None or cluster not in clusters)]
+        best = min(fits)[1] if fits else len(windows)
+        if not fits:
+            windows.append((100, [], []))
+        room, sources, clusters = windows[best]
+        windows[best] = (room - length, [*sources, source], [*clusters, cluster])
+        assert packer.place(length, source, cluster) == best
+
+
+def test_empty_texts_share_a_window(spark):
+    docs = _docs(spark, [(i, "") for i in range(4)])
+    packed = packing.pack_windows(docs, packing.word_count(F.col("text")), F.xxhash64("text")).collect()
+    assert len(packed) == 4 and len({r["window"] for r in packed}) == 1
 
 
 def test_windows_are_filled_by_tokens(spark, rows, tmp_path):
