@@ -71,10 +71,8 @@ class WordwiseEncoder:
             memory.update(zip(new, self._encoded(new), strict=True))
         return [memory[w] for w in words]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text starts in them (and the end)."""
-        if not len(texts):
-            return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+    def _words_of(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of each distinct word, the words that make up all texts, and where each text starts in them (and the end)."""
         parts = pc.split_pattern(texts, " ")
         begins = np.asarray(parts.offsets).astype(np.int64)
         begins -= begins[0]
@@ -104,6 +102,21 @@ class WordwiseEncoder:
         if whole.any():
             long = pc.take(texts, pa.array(rows)).to_pylist()
             known += [np.array(x.ids, dtype="<u4").tobytes() for x in self.tokenizer.encode_batch_fast(long, add_special_tokens=False)]
+        return known, where, begins
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text."""
+        if not len(texts):
+            return np.zeros(0, np.int64)
+        known, where, begins = self._words_of(texts)
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        return np.add.reduceat(sizes[where], begins[:-1])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text starts in them (and the end)."""
+        if not len(texts):
+            return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        known, where, begins = self._words_of(texts)
         flat = np.frombuffer(b"".join(known), dtype="<u4")
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(sizes) - sizes
@@ -129,7 +142,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        sizes = [np.diff(encoder(tokenizer_path).encode(rows["text"])[1]) for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
+        sizes = [encoder(tokenizer_path).count(rows["text"]) for rows in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))
 
     return count(F.coalesce(text, F.lit("")))
