@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealflow.session import ensure_checkpoint_dir
+from mealflow.session import ensure_checkpoint_dir, staged
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -123,16 +123,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = staged(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest_neighbours")
     linked = both.join(smallest, "u").where(F.col("v") > F.col("u")).select("v", "m")
     return _canonical(linked, "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = edges.join(smallest, "hi")
-    linked = joined.select(F.col("lo").alias("x"), "m").unionByName(
-        joined.select(F.col("hi").alias("x"), "m")
+    smallest = staged(edges.groupBy("hi").agg(F.min("lo").alias("m")), "smallest_neighbours")
+    linked = edges.join(smallest, "hi").select(F.col("lo").alias("x"), "m").unionByName(
+        smallest.select(F.col("hi").alias("x"), "m")
     )
     return _canonical(linked, "x", "m")
 
@@ -143,10 +142,11 @@ def _is_star_forest(edges: DataFrame) -> bool:
     Edges are stored as (lo, hi) with lo < hi, so each centre is then the
     smallest id of its group.
     """
-    leaves = edges.select(F.col("hi").alias("lo")).distinct()
-    chained = edges.join(leaves, "lo", "left_semi").select("hi")
-    shared = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("hi")
-    return chained.unionByName(shared).isEmpty()
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("lo").alias("node"), F.lit(0).alias("leaf")), F.struct(F.col("hi").alias("node"), F.lit(1).alias("leaf")),
+    )).alias("end"))
+    roles = ends.groupBy("end.node").agg(F.sum("end.leaf").alias("centres"), F.min("end.leaf").alias("only_leaf"))
+    return roles.where("centres > 1 OR centres = 1 AND only_leaf = 0").isEmpty()
 
 
 def transfer_groups(transfers: DataFrame) -> DataFrame:
@@ -155,26 +155,24 @@ def transfer_groups(transfers: DataFrame) -> DataFrame:
     Connected components by alternating large-star and small-star rounds
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
     which converge in a logarithmic number of rounds and leave each group as a
-    star around its smallest id. ``group_id`` is that id.
+    star around its smallest id. ``group_id`` is that id. Both sides of every join
+    are written first, so that a reservation with very many transfers is split.
     """
-    ensure_checkpoint_dir(transfers.sparkSession)
-    nodes = (
-        transfers.select(F.col("srcreservationid").alias("reservation_id"))
-        .unionByName(transfers.select(F.col("dstreservationid").alias("reservation_id")))
-        .where(F.col("reservation_id").isNotNull())
-        .distinct()
-    )
-    edges = _persist(_canonical(transfers.where(
+    edges = staged(_canonical(transfers.where(
         F.col("srcreservationid").isNotNull() & F.col("dstreservationid").isNotNull()
-    ), "srcreservationid", "dstreservationid"))
+    ), "srcreservationid", "dstreservationid"), "transfer_links")
     while not _is_star_forest(edges):
-        edges = _persist(_small_star(_large_star(edges)))
-    centers = edges.select(F.col("hi").alias("reservation_id"), F.col("lo").alias("group_id"))
-    grouped = nodes.join(centers, "reservation_id", "left").select(
-        "reservation_id", F.coalesce(F.col("group_id"), F.col("reservation_id")).alias("group_id")
-    )
-    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(sizes, "group_id").select("reservation_id", "group_id", "group_size")
+        edges = staged(_small_star(staged(_large_star(edges), "transfer_links")), "transfer_links")
+    centres = staged(edges.groupBy("lo").agg((F.count(F.lit(1)) + 1).alias("group_size")), "group_sizes")
+    grouped = edges.join(centres, "lo").select(F.col("hi").alias("reservation_id"), F.col("lo").alias("group_id"), "group_size").unionByName(
+        centres.select(F.col("lo").alias("reservation_id"), F.col("lo").alias("group_id"), "group_size"))
+    # Reservations named only by transfers that link nothing are groups of one.
+    ends = F.coalesce("srcreservationid", "dstreservationid")
+    unlinked = F.coalesce(F.col("srcreservationid") == F.col("dstreservationid"), F.lit(True))
+    alone = transfers.where(unlinked & ends.isNotNull()).select(ends.alias("reservation_id")).distinct()
+    linked = edges.select(F.col("hi").alias("reservation_id")).unionByName(centres.select(F.col("lo").alias("reservation_id")))
+    return grouped.unionByName(alone.join(linked, "reservation_id", "left_anti").select(
+        "reservation_id", F.col("reservation_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size")))
 
 
 def transfer_final_owners(transfers: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 import pytest
 
 from mealflow import jobs
-from mealflow.operators import graph_sql
+from mealflow.operators import graph, graph_sql
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 PAIRS = "SELECT srcreservationid, dstreservationid FROM transfers"
@@ -106,7 +106,6 @@ def test_graph_jobs_on_made_up_chains_and_cycles(spark, tmp_path):
     # exit 7->8, a closed cycle 9<->10, a self pair 11->11, repeats and NULLs.
     rows = [(1, 2), (2, 3), (2, 4), (1, 2), (5, 6), (6, 7), (7, 5), (7, 8), (9, 10), (10, 9),
             (11, 11), (None, 12), (13, None), (3, 3)]
-    from mealflow.operators import graph
     df = spark.createDataFrame(rows, "srcreservationid bigint, dstreservationid bigint").selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
     chains = {(r[0], r[1]): r[2] for r in graph.transfer_chains(df).collect()}
@@ -144,3 +143,13 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_graph_job_matches_recursive_sql(spark, odd, job, sql):
     assert_same_rows(spark_rows(job(spark, odd)), duckdb_rows(odd, sql))
+
+
+def test_groups_around_a_hub_and_along_a_chain(spark):
+    # Made-up transfers: one reservation linked with 3,000 others, a chain of 60 in mixed order, and a bridge between them.
+    hub = [(5_000, i) if i % 2 else (i, 5_000) for i in range(1, 3_001)]
+    chain = [(10_000 + (i * 37) % 61, 10_000 + ((i + 1) * 37) % 61) for i in range(60)]
+    for pairs in (hub + chain, hub + chain + [(2_999, 10_030)]):
+        transfers = spark.createDataFrame(pairs, "srcreservationid BIGINT, dstreservationid BIGINT")
+        groups = {r[0]: (r[1], r[2]) for r in graph.transfer_groups(transfers).collect()}
+        assert groups == expected_groups(pairs)
