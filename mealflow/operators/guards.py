@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealflow.schemas import TARGET_OF
-from mealflow.session import ensure_checkpoint_dir
+from mealflow.session import dealt_by, ensure_checkpoint_dir
 
 SEQ = "seq"
 _ACCEPTED = "__accepted"
@@ -300,12 +300,13 @@ def _nested_quotas(existing, rows, eligible, fine: Quota, coarse: Quota):
     # (groups with a NULL fine part never match a join) and, summed, per
     # coarse key.
     stored = None if existing is None else (
-        existing.where(_all_known(coarse.keys)).groupBy(*fine.keys).agg(F.count(F.lit(1)).alias("__stored"))
+        dealt_by(existing.where(_all_known(coarse.keys)).select(*fine.keys), *fine.keys)
+        .groupBy(*fine.keys).agg(F.count(F.lit(1)).alias("__stored"))
     )
     return _nested_quotas_with_counts(stored, rows, eligible, fine, coarse)
 
 
-def _nested_quotas_with_counts(stored, rows, eligible, fine: Quota, coarse: Quota):
+def _nested_quotas_with_counts(stored, rows, eligible, fine: Quota, coarse: Quota, totals=None):
     fine_keys, coarse_keys = list(fine.keys), list(coarse.keys)
     contenders = eligible.where(_all_known(coarse_keys))
     fine_known = _all_known(fine_keys)
@@ -316,7 +317,7 @@ def _nested_quotas_with_counts(stored, rows, eligible, fine: Quota, coarse: Quot
         stored_fine = stored_coarse = None
     else:
         stored_fine = _materialise(stored)
-        stored_coarse = stored_fine.groupBy(*coarse_keys).agg(F.sum("__stored").alias("__stored"))
+        stored_coarse = totals if totals is not None else stored_fine.groupBy(*coarse_keys).agg(F.sum("__stored").alias("__stored"))
 
     # Rows passing the fine rule (those with a NULL fine key always pass it).
     fine_ok = _first_within_cap(contenders.where(fine_known), fine_keys, fine.cap, stored_fine, [])
@@ -363,9 +364,15 @@ def _nested_quotas_with_counts(stored, rows, eligible, fine: Quota, coarse: Quot
     return violation, message, judged
 
 
-def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quotas: list[Quota], counts: DataFrame) -> DataFrame:
+def judge_with_counts(
+    incoming: DataFrame, row_rules: list[RowRule], quotas: list[Quota], counts: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """:func:`judge` with the rows that came before the batch given as counts per
-    key (the first quota's keys plus ``__stored``) instead of as rows."""
+    key (the first quota's keys plus ``__stored``) instead of as rows.
+
+    With ``totals``, the counts per key of the second quota, ``counts`` may
+    leave out keys that the batch does not have.
+    """
     columns = incoming.columns
     rows = incoming.withColumns(quotas[0].keys)
     if row_rules:
@@ -375,8 +382,10 @@ def judge_with_counts(incoming: DataFrame, row_rules: list[RowRule], quotas: lis
         row_violation = row_message = F.lit(None).cast("string")
     rows = rows.withColumn(_ROW_VIOLATION, row_violation).withColumn(_ROW_MESSAGE, row_message)
     eligible = rows.where(F.col(_ROW_VIOLATION).isNull())
-    count_rule = _one_quota_with_counts if len(quotas) == 1 else _nested_quotas_with_counts
-    violation, message, judged = count_rule(counts, rows, eligible, *quotas)
+    if len(quotas) == 1:
+        violation, message, judged = _one_quota_with_counts(counts, rows, eligible, *quotas)
+    else:
+        violation, message, judged = _nested_quotas_with_counts(counts, rows, eligible, *quotas, totals)
     return judged.select(
         *columns,
         F.coalesce(F.col(_ROW_VIOLATION), violation).alias("violation"),

@@ -79,3 +79,14 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of each key in one partition, to be grouped by ``keys`` in place.
+
+    For keys that few rows share. Grouping such rows before they are shuffled
+    would hold nearly all of them in memory and spare nothing. The partitions
+    stay as many as ``spark.sql.shuffle.partitions`` says: merged by their size
+    on disk, narrow rows would fill one task with millions of groups.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

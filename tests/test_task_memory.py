@@ -2,6 +2,8 @@
 
 import tempfile
 
+from mealflow import schemas
+from mealflow.operators import guards
 from mealflow.sources.tables import read_stream, table_path
 from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
@@ -14,3 +16,14 @@ def test_waiting_transfers_take_no_state(spark, sf0001):
     run_available(query)
     assert query.recentProgress
     assert all(not progress["stateOperators"] for progress in query.recentProgress)
+
+
+def test_totals_stand_in_for_stored_times_that_a_batch_does_not_have(spark):
+    # Made-up rows: student 1 holds two stored reservations at times that no request names.
+    requests = spark.sql("""SELECT seq, seq AS id, studentid, 1L AS foodid, TIMESTAMP_NTZ'2025-05-01 12:00:00' AS reserved_at
+        FROM VALUES (1L, 1L), (2L, 2L), (3L, 2L), (4L, 2L) AS t(seq, studentid)""")
+    requests = requests.select(*[f.name for f in schemas.RESERVATION_REQUESTS.fields])
+    counts = spark.createDataFrame([], "studentid bigint, reserved_at timestamp_ntz, __stored bigint")
+    totals = spark.createDataFrame([(1, 2)], "studentid bigint, __stored bigint")
+    judged = guards.judge_with_counts(requests, *guards.table_rules("reservations"), counts, totals)
+    assert {r["seq"]: r["violation"] for r in judged.collect()} == {1: "student_total_cap", 2: None, 3: None, 4: "student_slot_cap"}
