@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealflow.functions.columns import month_of
-from mealflow.session import staged
+from mealflow.session import dealt_by, staged
 
 BILLS = "studentid BIGINT, meals BIGINT, amount DECIMAL(22,2), month STRING"
 
@@ -29,7 +29,9 @@ def judged_meals(standing: DataFrame, students: DataFrame, foods: DataFrame) ->
         .when(F.col("offer.served_at").isNull(), "no_serving_time")
         .when(F.col("offer.price").isNull(), "no_price")
         .when(F.col("offer.price") < 0, "negative_price"))
-    return standing.distinct().join(prices, "foodid", "left").join(known, "studentid", "left").select(
+    meals = dealt_by(standing, *standing.columns).distinct()
+    # Hashing the known students spares sorting all meals of a busy one.
+    return meals.join(prices, "foodid", "left").join(known.hint("shuffle_hash"), "studentid", "left").select(
         *standing.columns, "offer.price", month_of("offer.served_at").alias("month"), reason.alias("reason"))
 
 
@@ -44,7 +46,10 @@ def bill_students(standing: DataFrame, students: DataFrame, foods: DataFrame, pa
     if month is not None:
         meals = meals.where((F.col("month") == month) | F.col("month").isNull())
     meals = staged(meals, "judged_meals")
-    bills = meals.where(F.col("reason").isNull()).groupBy("studentid", "month").agg(
+    # Ranges of months put each bill in one task and each month in few files.
+    tasks = int(standing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    billed = meals.where(F.col("reason").isNull()).select("studentid", "month", "price").repartitionByRange(tasks, "month", "studentid")
+    bills = billed.groupBy("studentid", "month").agg(
         F.count(F.lit(1)).alias("meals"), F.sum("price").cast("decimal(22,2)").alias("amount"))
     if month is None:
         bills.write.mode("overwrite").partitionBy("month").parquet(f"{path}/bills")

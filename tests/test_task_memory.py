@@ -3,12 +3,20 @@
 import tempfile
 
 from mealflow import schemas
-from mealflow.operators import guards
-from mealflow.sources.tables import read_stream, table_path
+from mealflow.operators import billing, guards
+from mealflow.sources.tables import read_stream, read_table, table_path
 from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _tables(spark, folder, *names):
+    return [read_table(spark, table_path(folder, name), name) for name in names]
+
+
 def test_waiting_transfers_take_no_state(spark, sf0001):
     transfers, stored, requested = (
         read_stream(spark, table_path(sf0001, name), name) for name in ("transfer_requests", "reservations", "reservation_requests"))
@@ -18,6 +26,12 @@ def test_waiting_transfers_take_no_state(spark, sf0001):
     assert all(not progress["stateOperators"] for progress in query.recentProgress)
 
 
+def test_reservations_are_not_sorted_by_student(spark, sf0001):
+    students, foods, reservations = _tables(spark, sf0001, "students", "foods", "reservations")
+    for joined in (billing.judged_meals(reservations, students, foods),):
+        assert "ShuffledHashJoin [studentid" in _plan(joined)
+
+
 def test_totals_stand_in_for_stored_times_that_a_batch_does_not_have(spark):
     # Made-up rows: student 1 holds two stored reservations at times that no request names.
     requests = spark.sql("""SELECT seq, seq AS id, studentid, 1L AS foodid, TIMESTAMP_NTZ'2025-05-01 12:00:00' AS reserved_at
