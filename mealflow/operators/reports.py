@@ -23,7 +23,7 @@ from mealflow.functions.columns import (
     on_day,
     seconds_between,
 )
-from mealflow.session import staged
+from mealflow.session import dealt_by, staged
 
 MONEY = "decimal(22,2)"
 
@@ -290,7 +290,7 @@ def student_spend(reservations: DataFrame, foods: DataFrame) -> DataFrame:
     written first, so that the join can split reservations without a food.
     """
     per_pair = (
-        reservations.where(F.col("studentid").isNotNull())
+        dealt_by(reservations.where(F.col("studentid").isNotNull()).select("studentid", "foodid"), "studentid", "foodid")
         .groupBy("studentid", "foodid")
         .agg(F.count(F.lit(1)).alias("n"))
     )

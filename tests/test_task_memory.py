@@ -2,8 +2,10 @@
 
 import tempfile
 
-from mealflow import schemas
-from mealflow.operators import billing, guards
+import pytest
+
+from mealflow import jobs, schemas
+from mealflow.operators import billing, guards, reports
 from mealflow.sources.tables import read_stream, read_table, table_path
 from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
@@ -32,6 +34,16 @@ def test_reservations_are_not_sorted_by_student(spark, sf0001):
         assert "ShuffledHashJoin [studentid" in _plan(joined)
 
 
+@pytest.mark.parametrize("job", ["student_spend"])
+def test_small_groups_are_shuffled_before_they_are_counted(spark, sf0001, job):
+    if job == "guard_student_day_cap":
+        plan = _plan(jobs.guard_student_day_cap(spark, sf0001))
+    else:
+        foods, reservations = _tables(spark, sf0001, "foods", "reservations")
+        plan = _plan(reports.student_spend(reservations, foods) if job == "student_spend" else reports.daily_summary(foods, reservations))
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_totals_stand_in_for_stored_times_that_a_batch_does_not_have(spark):
     # Made-up rows: student 1 holds two stored reservations at times that no request names.
     requests = spark.sql("""SELECT seq, seq AS id, studentid, 1L AS foodid, TIMESTAMP_NTZ'2025-05-01 12:00:00' AS reserved_at
