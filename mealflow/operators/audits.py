@@ -93,7 +93,9 @@ def _known_keys(df: DataFrame, column: str, alias: str, flag: str) -> DataFrame:
 def orphan_reservations(reservations: DataFrame, students: DataFrame, foods: DataFrame) -> DataFrame:
     """Reservations pointing to a student or a food that does not exist."""
     flagged = (
-        reservations.join(staged(_known_keys(students, "studentid", "studentid", "__s"), "known_ids"), "studentid", "left")
+        # Hashing the known students spares sorting all reservations of a busy one.
+        reservations.join(
+            staged(_known_keys(students, "studentid", "studentid", "__s"), "known_ids").hint("shuffle_hash"), "studentid", "left")
         .join(staged(_known_keys(foods, "id", "foodid", "__f"), "known_ids"), "foodid", "left")
         .select(
             *RESERVATION_COLUMNS,

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from mealflow import jobs, schemas
-from mealflow.operators import billing, guards, reports
+from mealflow.operators import audits, billing, guards, reports
 from mealflow.sources.tables import read_stream, read_table, table_path
 from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
@@ -30,7 +30,8 @@ def test_waiting_transfers_take_no_state(spark, sf0001):
 
 def test_reservations_are_not_sorted_by_student(spark, sf0001):
     students, foods, reservations = _tables(spark, sf0001, "students", "foods", "reservations")
-    for joined in (billing.judged_meals(reservations, students, foods),):
+    for joined in (audits.orphan_reservations(reservations, students, foods),
+                   billing.judged_meals(reservations, students, foods)):
         assert "ShuffledHashJoin [studentid" in _plan(joined)
 
 
