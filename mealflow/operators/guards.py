@@ -213,7 +213,10 @@ def _all_known(names) -> Column:
 def _stored_counts(existing: DataFrame | None, keys: list[str], alias: str) -> DataFrame | None:
     if existing is None:
         return None
-    return existing.where(_all_known(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+    rows = existing.where(_all_known(keys)).select(*keys)
+    # One student or serving time may hold a large share of the rows; a pair of values does not.
+    rows = dealt_by(rows, *keys) if len(keys) > 1 else rows
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
 
 
 def _first_within_cap(rows: DataFrame, keys: list[str], cap: int, stored: DataFrame | None, carry: list[str]) -> DataFrame:
