@@ -178,7 +178,7 @@ def student_foods(students: DataFrame, reservations: DataFrame, foods: DataFrame
     return (
         reservations.select("studentid", "foodid")
         .join(dishes, "foodid")
-        .join(named, "studentid")
+        .join(named.hint("shuffle_hash"), "studentid")  # hashed, so that a busy student's rows are not sorted
         .select("student_name", "food_name")
     )
 

@@ -31,6 +31,7 @@ def test_waiting_transfers_take_no_state(spark, sf0001):
 def test_reservations_are_not_sorted_by_student(spark, sf0001):
     students, foods, reservations = _tables(spark, sf0001, "students", "foods", "reservations")
     for joined in (audits.orphan_reservations(reservations, students, foods),
+                   reports.student_foods(students, reservations, foods),
                    billing.judged_meals(reservations, students, foods)):
         assert "ShuffledHashJoin [studentid" in _plan(joined)
 
