@@ -334,16 +334,15 @@ def daily_summary(foods: DataFrame, reservations: DataFrame) -> DataFrame:
             F.count(F.when(F.col("inventory") - reserved < 0, True)).alias("oversold_foods"),
         )
     )
-    visitors = (
+    visits = (
         reservations.where(F.col("foodid").isNotNull() & F.col("studentid").isNotNull())
-        .select("foodid", "studentid")
-        .distinct()
+        .join(served.select(F.col("id").alias("foodid"), "day").distinct(), "foodid")
+        .select("day", "studentid")
     )
     students_per_day = (
-        served.select("id", "day")
-        .join(visitors, F.col("id") == F.col("foodid"))
+        dealt_by(visits, "day", "studentid").distinct()
         .groupBy("day")
-        .agg(F.countDistinct("studentid").alias("distinct_students"))
+        .agg(F.count("studentid").alias("distinct_students"))
     )
     return per_day.join(students_per_day, "day", "left").select(
         "day",

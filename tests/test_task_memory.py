@@ -36,7 +36,7 @@ def test_reservations_are_not_sorted_by_student(spark, sf0001):
         assert "ShuffledHashJoin [studentid" in _plan(joined)
 
 
-@pytest.mark.parametrize("job", ["student_spend", "guard_student_day_cap"])
+@pytest.mark.parametrize("job", ["student_spend", "daily_summary", "guard_student_day_cap"])
 def test_small_groups_are_shuffled_before_they_are_counted(spark, sf0001, job):
     if job == "guard_student_day_cap":
         plan = _plan(jobs.guard_student_day_cap(spark, sf0001))
