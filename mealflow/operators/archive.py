@@ -42,15 +42,18 @@ def archive_served_meals(foods: DataFrame, reservations: DataFrame, transfers: D
     with the same ``root`` and replaces what it had written.
     """
     past = staged(past_foods(foods, before), "past_foods")
-    judged = staged(_flagged(reservations, "foodid", past, "past"), "judged_reservations")
-    coming = judged.where("id IS NOT NULL AND NOT past").select("id").distinct()
+    # Only ids travel until it is known what stays live; whole rows are dealt out once.
+    served = _flagged(reservations.where("id IS NOT NULL").select("id", "foodid"), "foodid", past, "past")
+    coming = staged(served.where("NOT past").select("id").distinct(), "coming_reservations")
     groups = staged(transfer_groups(transfers).select(F.col("reservation_id").alias("id"), "group_id"), "transfer_groups")
     live_groups = groups.join(coming, "id", "left_semi").select("group_id").distinct()
     held = staged(groups.join(live_groups, "group_id", "left_semi").select("id").union(coming).distinct(), "held_reservations")
-    flagged = _flagged(judged, "id", held, "held").withColumn("archived", F.expr("past AND NOT held"))
+    flagged = _flagged(reservations.where("id IS NOT NULL"), "id", held, "held").withColumn("archived", ~F.col("held")).drop("held")
+    flagged = flagged.unionByName(_flagged(reservations.where("id IS NULL"), "foodid", past, "archived"))
     parted = _split(flagged, "archived", reservations.columns, f"{root}/reservations")
     archive = parted.where("part = 'archive'").select(*reservations.columns)
-    ids = staged(archive.where(F.col("id").isNotNull()).select("id").distinct(), "archived_ids")
+    archived_ids = archive.where(F.col("id").isNotNull()).select("id").distinct()
+    ids = staged(groups.select("id").join(archived_ids, "id", "left_semi"), "archived_ids")
     named = _flagged(_flagged(transfers, "srcreservationid", ids, "from_archived"), "dstreservationid", ids, "to_archived")
     _split(named.withColumn("archived", F.expr("from_archived OR to_archived")), "archived", transfers.columns, f"{root}/transfers")
     return archive

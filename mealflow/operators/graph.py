@@ -9,6 +9,8 @@ driver only asks whether a round produced anything new; no data is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,17 +138,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked, "x", "m")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Every edge joins a centre (never a leaf) to a leaf with one centre.
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Nodes that still join stars: leaves with several centres, and leaves that are centres too.
 
-    Edges are stored as (lo, hi) with lo < hi, so each centre is then the
-    smallest id of its group.
+    Edges are stored as (lo, hi) with lo < hi, so without such nodes each edge
+    joins a leaf to the smallest id of its group.
     """
     ends = edges.select(F.explode(F.array(
         F.struct(F.col("lo").alias("node"), F.lit(0).alias("leaf")), F.struct(F.col("hi").alias("node"), F.lit(1).alias("leaf")),
     )).alias("end"))
     roles = ends.groupBy("end.node").agg(F.sum("end.leaf").alias("centres"), F.min("end.leaf").alias("only_leaf"))
-    return roles.where("centres > 1 OR centres = 1 AND only_leaf = 0").isEmpty()
+    return roles.where("centres > 1 OR centres = 1 AND only_leaf = 0").select("node")
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """``edges`` rewired so that each connected group is a star around its smallest id.
+
+    A group that has become a star leaves the rounds at once; most do after the first.
+    """
+    finished = []
+    while True:
+        edges = staged(_small_star(staged(_large_star(edges), "transfer_links")), "transfer_links")
+        unsettled = staged(_unsettled(edges), "unsettled_nodes")
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, finished, edges)
+        # A centre's group is a finished star unless the centre or one of its leaves is unsettled.
+        centres = edges.join(unsettled.withColumnRenamed("node", "hi"), "hi", "left_semi").select("lo").union(unsettled)
+        going_on = staged(centres.distinct().withColumn("open", F.lit(True)), "unfinished_groups")
+        parted = staged(edges.join(going_on, "lo", "left"), "transfer_links")
+        finished.append(parted.where("open IS NULL").select("lo", "hi"))
+        edges = parted.where("open").select("lo", "hi")
 
 
 def transfer_groups(transfers: DataFrame) -> DataFrame:
@@ -161,8 +182,7 @@ def transfer_groups(transfers: DataFrame) -> DataFrame:
     edges = staged(_canonical(transfers.where(
         F.col("srcreservationid").isNotNull() & F.col("dstreservationid").isNotNull()
     ), "srcreservationid", "dstreservationid"), "transfer_links")
-    while not _is_star_forest(edges):
-        edges = staged(_small_star(staged(_large_star(edges), "transfer_links")), "transfer_links")
+    edges = _stars(edges)
     centres = staged(edges.groupBy("lo").agg((F.count(F.lit(1)) + 1).alias("group_size")), "group_sizes")
     grouped = edges.join(centres, "lo").select(F.col("hi").alias("reservation_id"), F.col("lo").alias("group_id"), "group_size").unionByName(
         centres.select(F.col("lo").alias("reservation_id"), F.col("lo").alias("group_id"), "group_size"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealflow import jobs
+from mealflow.operators import archive
 from mealflow.operators.archive_sql import ARCHIVED_RESERVATIONS
 from mealflow.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -28,3 +29,15 @@ def test_archive_and_live_tables(spark, request, scale):
 
 def test_a_date_before_all_meals_archives_nothing(spark, odd):
     assert jobs.archive_served_meals(spark, odd, before="1900-01-01").isEmpty()
+
+
+def test_only_ids_are_stored_on_the_way(spark, odd, monkeypatch):
+    columns = set()
+
+    def noted(df, job, plain=archive.staged):
+        columns.update(df.columns)
+        return plain(df, job)
+
+    monkeypatch.setattr(archive, "staged", noted)
+    assert not jobs.archive_served_meals(spark, odd).isEmpty()
+    assert columns == {"id", "group_id"}

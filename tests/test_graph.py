@@ -153,3 +153,20 @@ def test_groups_around_a_hub_and_along_a_chain(spark):
         transfers = spark.createDataFrame(pairs, "srcreservationid BIGINT, dstreservationid BIGINT")
         groups = {r[0]: (r[1], r[2]) for r in graph.transfer_groups(transfers).collect()}
         assert groups == expected_groups(pairs)
+
+
+def test_groups_that_are_done_take_no_part_in_later_rounds(spark, monkeypatch):
+    rounds = []
+
+    def counted(df, job, plain=graph.staged):
+        done = plain(df, job)
+        if job == "smallest_neighbours":
+            rounds.append(done.count())
+        return done
+
+    monkeypatch.setattr(graph, "staged", counted)
+    pairs = [(1000 + 2 * n, 1001 + 2 * n) for n in range(100)] + [(n, n + 1) for n in range(1, 20)]
+    transfers = spark.createDataFrame(pairs, "srcreservationid bigint, dstreservationid bigint")
+    groups = {r["reservation_id"]: (r["group_id"], r["group_size"]) for r in graph.transfer_groups(transfers).collect()}
+    assert groups == {n: (1, 20) for n in range(1, 21)} | {n: (n - n % 2, 2) for n in range(1000, 1200)}
+    assert rounds[0] > 200 and max(rounds[2:]) <= 20
