@@ -336,7 +336,8 @@ def daily_summary(foods: DataFrame, reservations: DataFrame) -> DataFrame:
     )
     visits = (
         reservations.where(F.col("foodid").isNotNull() & F.col("studentid").isNotNull())
-        .join(served.select(F.col("id").alias("foodid"), "day").distinct(), "foodid")
+        # Hashing the foods spares sorting all reservations.
+        .join(served.select(F.col("id").alias("foodid"), "day").distinct().hint("shuffle_hash"), "foodid")
         .select("day", "studentid")
     )
     students_per_day = (

@@ -36,11 +36,10 @@ def changed_days(spark: SparkSession, root: str, load: str) -> DataFrame:
 def summaries_of_days(foods: DataFrame, reservations: DataFrame, days: DataFrame) -> DataFrame:
     """:func:`mealflow.operators.reports.daily_summary` for ``days`` only.
 
-    Other days' foods, and the reservations for them, are left out before anything is counted.
+    Reservations for other days' foods find no partner there, so they need no join of their own.
     """
     foods = foods.withColumn("day", calendar_day("served_at")).join(days, "day", "left_semi").drop("day")
-    ids = foods.select(F.col("id").alias("foodid"))
-    return reports.daily_summary(foods, reservations.join(ids, "foodid", "left_semi"))
+    return reports.daily_summary(foods, reservations)
 
 
 def nightly_load(batches: dict[str, DataFrame], root: str, load: str) -> DataFrame:

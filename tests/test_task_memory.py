@@ -1,11 +1,14 @@
 """No task holds what grows with a busy student, or with all the rows that came before."""
 
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealflow import jobs, schemas
 from mealflow.operators import audits, billing, guards, reports
+from mealflow.plans import nightly
 from mealflow.sources.tables import read_stream, read_table, table_path
 from mealflow.streaming import transfers as stream_transfers
 from mealflow.streaming.common import run_available
@@ -36,6 +39,15 @@ def test_reservations_are_not_sorted_by_student(spark, sf0001):
         assert "ShuffledHashJoin [studentid" in _plan(joined)
 
 
+def test_daily_summaries_do_not_sort_reservations(spark, sf0001):
+    foods, reservations = _tables(spark, sf0001, "foods", "reservations")
+    days = foods.select(F.to_date("served_at").alias("day")).distinct()
+    for summary in (reports.daily_summary(foods, reservations), nightly.summaries_of_days(foods, reservations, days)):
+        plan = _plan(summary)
+        assert "ShuffledHashJoin [foodid" in plan
+        assert not re.search(r"Join \[foodid.*LeftSemi", plan)
+
+
 @pytest.mark.parametrize("job", ["student_spend", "daily_summary", "guard_student_day_cap"])
 def test_small_groups_are_shuffled_before_they_are_counted(spark, sf0001, job):
     if job == "guard_student_day_cap":
