@@ -9,6 +9,7 @@ library, and puts the ids together with numpy. The ids equal those of ``encode``
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,9 @@ MAX_WORDS = 600_000
 JOINED = 64
 #: Bytes of text encoded at once, unless one text is longer.
 SLICE_BYTES = 8 << 20
+#: Where the byte-level pattern always starts a new token within a word: at a punctuation mark after
+#: a letter or digit, and after a single line break.
+CUTS = re.compile(r"(?=[.,;:!?])(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])|(?<=[!-~]\n)(?=[!-~À-ÖØ-öø-ɏ])")
 
 
 class WordwiseEncoder:
@@ -31,7 +35,7 @@ class WordwiseEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -45,6 +49,11 @@ class WordwiseEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         plain = {i: t.content for i, t in added.items() if t.special and not (t.lstrip or t.rstrip or t.single_word)}
         self.mark, self.mark_text = next(iter(plain.items()), (None, ""))
+        first = self.tokenizer.pre_tokenizer
+        self.divisible = (
+            self.tokenizer.normalizer is None and isinstance(first, pre_tokenizers.ByteLevel)
+            and first.use_regex and not first.add_prefix_space
+            and not any(t.lstrip or t.rstrip or t.single_word or re.search(r"[.,;:!?\n]", t.content) for t in added.values()))
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """The ids of words not met before."""
@@ -67,8 +76,17 @@ class WordwiseEncoder:
             self.memory = {}
         memory = self.memory
         new = [w for w in words if w not in memory]
+        parts = {}
+        if self.divisible:
+            # The same word with another mark behind it is not encoded again.
+            parts = {w: p for w in new if len(p := CUTS.split(w)) > 1}
+            new = [w for w in new if w not in parts]
+            new += {p for cut in parts.values() for p in cut if p not in memory}.difference(new)
         if new:
             memory.update(zip(new, self._encoded(new), strict=True))
+        if parts:
+            whole = {w: b"".join([memory[p] for p in cut]) for w, cut in parts.items()}
+            return [whole[w] if w in whole else memory[w] for w in words]
         return [memory[w] for w in words]
 
     def _words_of(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -13,6 +14,7 @@ from mealflow.llm import (
     chunk_reuse, embedding_links, exact_dedup, frames, golomb, packing, pii, queries,
     repeated_lines, similar_documents, stages, token_files, toxicity,
 )
+from mealflow.llm.wordwise import WordwiseEncoder
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, n BIGINT, keep_id STRING, rep INT, token INT"
@@ -232,3 +234,15 @@ def test_exact_stage_keeps_one_row_of_each_text(spark, rows):
     kept = stages.without_exact_copies(spark, _docs(spark, rows), "")
     assert kept.columns == _docs(spark, []).columns
     assert kept.count() == len({re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for _, t in rows})
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch):
+    coder = WordwiseEncoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    # Made-up texts with marks and line breaks at which a token may or may not start.
+    texts = ["so meals, meals. meals! meals", "so meals.\nMeals:\n\nmeals;\n meals?", "it's. 7.5,é. _.a ².x \n.b", ""]
+    sent, plain = [], coder._encoded
+    monkeypatch.setattr(coder, "_encoded", lambda words: sent.extend(words) or plain(words))
+    ids, starts = coder.encode(pa.array(texts))
+    for n, text in enumerate(texts):
+        assert ids[starts[n]:starts[n + 1]].tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sent.count(" meals") == 1 and not {" meals,", " meals.", " meals!"} & set(sent)
