@@ -28,6 +28,8 @@ SLICE_BYTES = 8 << 20
 #: Where the byte-level pattern always starts a new token within a word: at a punctuation mark after
 #: a letter or digit, and after a single line break.
 CUTS = re.compile(r"(?=[.,;:!?])(?<=[0-9A-Za-zÀ-ÖØ-öø-ɏ])|(?<=[!-~]\n)(?=[!-~À-ÖØ-öø-ɏ])")
+#: A space and visible characters, none of which could join a neighbour.
+SPACED = re.compile(r" [!-~À-ÖØ-öø-ɏ]+").fullmatch
 
 
 class WordwiseEncoder:
@@ -53,7 +55,13 @@ class WordwiseEncoder:
         self.divisible = (
             self.tokenizer.normalizer is None and isinstance(first, pre_tokenizers.ByteLevel)
             and first.use_regex and not first.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.single_word or re.search(r"[.,;:!?\n]", t.content) for t in added.values()))
+            and not any(t.lstrip or t.rstrip or t.single_word or re.search(r"[.,;:!?\n ]", t.content) for t in added.values()))
+        # In byte-level vocabularies the sign "\u0120" stands for a space.
+        self.opens = np.zeros(0, bool)
+        if self.divisible:
+            vocabulary = self.tokenizer.get_vocab()
+            self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _encoded(self, words: list[str]) -> list[bytes]:
         """The ids of words not met before."""
@@ -70,6 +78,16 @@ class WordwiseEncoder:
                 start = end + 4
         return out
 
+    def _encoded_with_space(self, words: list[str]) -> list[bytes]:
+        """As ``_encoded``, for words whose only space is their first character: it shows where each begins."""
+        out = []
+        joined = ["".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        for coded in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids = np.array(coded.ids, dtype="<u4")
+            flat, edges = ids.tobytes(), [*(np.flatnonzero(self.opens[ids]) * 4).tolist(), len(ids) * 4]
+            out += [flat[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+        return out
+
     def _ids_of(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
         if len(self.memory) > MAX_WORDS:
@@ -82,6 +100,9 @@ class WordwiseEncoder:
             parts = {w: p for w in new if len(p := CUTS.split(w)) > 1}
             new = [w for w in new if w not in parts]
             new += {p for cut in parts.values() for p in cut if p not in memory}.difference(new)
+            spaced = [w for w in new if SPACED(w)]
+            memory.update(zip(spaced, self._encoded_with_space(spaced), strict=True))
+            new = [w for w in new if w not in memory]
         if new:
             memory.update(zip(new, self._encoded(new), strict=True))
         if parts:

@@ -241,7 +241,9 @@ def test_a_word_is_encoded_once_whatever_mark_follows_it(monkeypatch):
     # Made-up texts with marks and line breaks at which a token may or may not start.
     texts = ["so meals, meals. meals! meals", "so meals.\nMeals:\n\nmeals;\n meals?", "it's. 7.5,é. _.a ².x \n.b", ""]
     sent, plain = [], coder._encoded
+    spaced = coder._encoded_with_space
     monkeypatch.setattr(coder, "_encoded", lambda words: sent.extend(words) or plain(words))
+    monkeypatch.setattr(coder, "_encoded_with_space", lambda words: sent.extend(words) or spaced(words))
     ids, starts = coder.encode(pa.array(texts))
     for n, text in enumerate(texts):
         assert ids[starts[n]:starts[n + 1]].tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
