@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words remembered by one Python worker; beyond it the memory starts afresh.
+#: Words remembered by one Python worker; beyond it only those of the texts at hand are kept.
 MAX_WORDS = 600_000
 #: Words handed to the library as one string.
 JOINED = 64
@@ -116,7 +116,8 @@ class WordwiseEncoder:
         """The ids of each word as little-endian 32-bit integers."""
         memory = self.memory
         if len(memory) > MAX_WORDS:
-            self.memory = memory = {}
+            # Words that come up again are worth keeping.
+            self.memory = memory = {w: memory[w] for w in words if w in memory}
         new = [w for w in words if w not in memory]
         if self.divisible:
             spaced = [w for w in new if SPACED(w)]

@@ -272,3 +272,12 @@ def test_wide_spaces_do_not_bring_known_words_back(name):
     for n, text in enumerate(texts):
         assert ids[starts[n]:starts[n + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids
     assert coder.count(pa.array(texts)).tolist() == np.diff(starts).tolist()
+
+
+def test_a_full_memory_keeps_words_in_use(monkeypatch):
+    monkeypatch.setattr("mealflow.llm.wordwise.MAX_WORDS", 3)
+    coder = WordwiseEncoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    coder.count(pa.array(["soup with rice and beans"]))
+    coder.tokenizer = _Counted(coder.tokenizer)
+    assert coder.count(pa.array(["soup with rice and peas"])).tolist() == [len(coder.tokenizer.tokenizer.encode("soup with rice and peas").ids)]
+    assert coder.tokenizer.characters == len(" peas") and " beans" not in coder.memory
